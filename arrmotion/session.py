@@ -24,15 +24,24 @@ def build_session(master: str | None = None, app_name: str = "arrmotion", **conf
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder and return it.
 
-    Jobs that cut lineage or keep streaming state read it from the session;
-    it must be set (to a folder every executor can reach) before they run.
+    Uses ``spark.checkpoint.dir`` from the session. Only a local-mode session
+    without that setting (a laptop or a test run) gets a fresh temporary
+    folder; on a cluster the setting is required.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="arrmotion-checkpoint-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
