@@ -90,7 +90,7 @@ def _grr_nrr(df: DataFrame) -> DataFrame:
     )
 
 
-def bridge_from_deltas(delta_rows: DataFrame) -> DataFrame:
+def bridge_from_deltas(delta_rows: DataFrame, carry: tuple = ()) -> DataFrame:
     """Four bridge rows (lm, l3m, ltm, ytd) per recurring delta row, in one pass.
 
     The periods are laid out as an array of structs and exploded, so the delta
@@ -105,12 +105,12 @@ def bridge_from_deltas(delta_rows: DataFrame) -> DataFrame:
     exploded = rows.select(
         F.col("revenue_key").alias("snowball_key"), "customer_key", "product_key", "entity_key", "other_key",
         "revenue_type", "month_roll", F.col("arr").cast(AMOUNT).alias("eop_arr"),
-        F.col("volume").cast(AMOUNT).alias("volume"), F.inline(F.array(*structs)),
+        F.col("volume").cast(AMOUNT).alias("volume"), *carry, F.inline(F.array(*structs)),
     )
     return exploded
 
 
-def bridge_from_non_recurring(nr: DataFrame) -> DataFrame:
+def bridge_from_non_recurring(nr: DataFrame, carry: tuple = ()) -> DataFrame:
     """Every non-recurring row once, as an LTM bridge row with only bop, cross-sell, new and eop."""
     zero = F.lit(0).cast(AMOUNT)
     return nr.select(
@@ -122,13 +122,14 @@ def bridge_from_non_recurring(nr: DataFrame) -> DataFrame:
         F.col("cross_sell").cast(AMOUNT).alias("cross_sell"),
         F.col("new_customer").cast(AMOUNT).alias("new_customer"),
         zero.alias("reactivation"), zero.alias("winback"),
-        F.col("arr").cast(AMOUNT).alias("eop_arr"), zero.alias("volume"),
+        F.col("arr").cast(AMOUNT).alias("eop_arr"), zero.alias("volume"), *carry,
     )
 
 
-def rpt_revenue_bridge(delta_rows: DataFrame, non_recurring: DataFrame) -> DataFrame:
-    both = bridge_from_deltas(delta_rows).unionByName(bridge_from_non_recurring(non_recurring))
-    return _grr_nrr(both).select(*BRIDGE_COLUMNS)
+def rpt_revenue_bridge(delta_rows: DataFrame, non_recurring: DataFrame, carry: tuple = ()) -> DataFrame:
+    """Bridge rows of both parts; ``carry`` names extra columns of both inputs passed through."""
+    both = bridge_from_deltas(delta_rows, carry).unionByName(bridge_from_non_recurring(non_recurring, carry))
+    return _grr_nrr(both).select(*BRIDGE_COLUMNS, *carry)
 
 
 def _kpi_values(extra: bool) -> list:
@@ -146,10 +147,10 @@ def _kpi_values(extra: bool) -> list:
     return vals
 
 
-def rpt_waterfall(bridge: DataFrame, *, extra_kpis: bool = False) -> DataFrame:
+def rpt_waterfall(bridge: DataFrame, *, extra_kpis: bool = False, carry: tuple = ()) -> DataFrame:
     """Long KPI table: one row per non-NULL, non-zero KPI value of each bridge row (single pass unpivot)."""
     long = bridge.select(
         F.col("snowball_key").alias("waterfall_key"), "customer_key", "product_key", "entity_key", "other_key",
-        "month_roll", "period_type", "revenue_type", F.inline(F.array(*_kpi_values(extra_kpis))),
+        "month_roll", "period_type", "revenue_type", *carry, F.inline(F.array(*_kpi_values(extra_kpis))),
     )
-    return long.where(F.col("kpi_value").isNotNull() & (F.col("kpi_value") != 0)).select(*WATERFALL_COLUMNS)
+    return long.where(F.col("kpi_value").isNotNull() & (F.col("kpi_value") != 0)).select(*WATERFALL_COLUMNS, *carry)

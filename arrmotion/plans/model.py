@@ -61,6 +61,14 @@ class RevenueModel:
         self.non_recurring = non_recurring
         self.closed_only = closed_only
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame, non_recurring: DataFrame | None = None) -> "RevenueModel":
+        """A model whose feature rows were already computed (for example read back from a table)."""
+        m = cls.__new__(cls)
+        m.non_recurring = non_recurring
+        m.__dict__["rows"] = rows
+        return m
+
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, *, with_non_recurring: bool = True, **kw) -> "RevenueModel":
         t = {n: read_table(spark, base, n) for n in REVENUE_TABLES}
