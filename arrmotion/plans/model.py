@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from arrmotion.operators.monthly import (
     with_arr,
 )
 from arrmotion.operators.periods import PERIODS, with_deltas, with_lags, with_ytd
+from arrmotion.session import materialise
 from arrmotion.sources.tables import read_table
 
 REVENUE_TABLES = ("fact_revenue", "dim_customer", "dim_product", "dim_calendar")
@@ -53,6 +56,7 @@ class RevenueModel:
         non_recurring: DataFrame | None = None,
         *,
         closed_only: bool = False,
+        materialise: bool = True,
     ):
         self.fact = fact
         self.dim_customer = dim_customer
@@ -60,6 +64,7 @@ class RevenueModel:
         self.dim_calendar = dim_calendar
         self.non_recurring = non_recurring
         self.closed_only = closed_only
+        self.materialise = materialise
 
     @classmethod
     def from_rows(cls, rows: DataFrame, non_recurring: DataFrame | None = None) -> "RevenueModel":
@@ -86,15 +91,39 @@ class RevenueModel:
             last = cal.select(F.max("month_roll")).scalar()
         return with_arr(aggregated_grid(self.fact, self.dim_customer, self.dim_product, cal, last_month=last))
 
+    @cached_property
+    def lagged_grid(self) -> DataFrame:
+        """The subscription grid with ARR, lags and volume lags (all per-subscription windows)."""
+        return with_lags(self.arr_grid)
+
     @cached_property
     def period_rows(self) -> DataFrame:
-        return with_deltas(with_ytd(with_lags(self.arr_grid)))
+        """The grid with fiscal-year-end values and deltas, materialised once.
+
+        Every later layer reads it several times (family aggregate, contracts,
+        join back) with different column sets, which would otherwise recompute
+        the grid for each reader. Written as Parquet in the session's checkpoint
+        folder, it is computed once, later reads prune its columns, and the
+        lineage of the later layers starts here.
+        """
+        if not self.materialise:
+            return with_deltas(with_ytd(self.lagged_grid))
+        # The fiscal-year-end join reads the lagged grid twice (its March rows
+        # and all rows); keep it while the period rows are written so the grid
+        # is computed once.
+        lagged = self.lagged_grid.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return materialise(with_deltas(with_ytd(lagged)), "period_rows")
+        finally:
+            lagged.unpersist()
 
     # ---- family and customer aggregates ------------------------------------
 
     @cached_property
     def family(self) -> DataFrame:
-        return M.family_aggregate(self.period_rows)
+        """Family aggregate, materialised: contracts, features and totals all read it."""
+        fam = M.family_aggregate(self.period_rows)
+        return materialise(fam, "family") if self.materialise else fam
 
     @cached_property
     def customer_contract(self) -> DataFrame:
