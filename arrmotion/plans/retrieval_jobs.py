@@ -72,6 +72,10 @@ def filtered_topk(spark: SparkSession, base: str) -> DataFrame:
     return AS.filtered_topk(_t(spark, base, "ask_log"), sql_index_load(spark, base))
 
 
+def approx_topk_similarity(spark: SparkSession, base: str) -> DataFrame:
+    return AS.approx_topk(_t(spark, base, "ask_log"), sql_index_load(spark, base))
+
+
 def unfiltered_topk(spark: SparkSession, base: str) -> DataFrame:
     return AS.unfiltered_topk(_t(spark, base, "ask_log"), sql_index_load(spark, base))
 
