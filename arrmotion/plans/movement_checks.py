@@ -218,3 +218,13 @@ PRICE_VOLUME_SPLIT_SQL = _q(
     + f" FROM ({_PV_AGG})) e ON e.customer_level_1 = d.customer_level_1 AND e.product_level_1 = d.product_level_1 "
     "AND e.revenue_type = d.revenue_type AND e.month_roll = d.month_roll"
 )
+_SEG = (
+    "bop_arr", "new_customer", "cross_sell", "upsell", "reactivation", "winback", "downsell", "product_churn",
+    "customer_churn", "deactivation", "Intermittent_churn", "eop_arr", "grr", "nrr",
+)
+SEGMENT_BRIDGE_SQL = _q(
+    "SELECT b.month_roll, b.period_type, c.customer_level_2, b.entity_key, "
+    + ", ".join(f"CAST(sum(b.{m}) AS DECIMAL(38,2)) AS {m}" for m in _SEG)
+    + ", count(*) AS rows FROM bridge b LEFT JOIN dim_customer c ON c.customer_key = b.customer_key "
+    "GROUP BY b.month_roll, b.period_type, c.customer_level_2, b.entity_key"
+)

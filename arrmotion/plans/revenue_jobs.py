@@ -222,6 +222,11 @@ def top_movers(spark: SparkSession, base: str) -> DataFrame:
     return A.top_movers(_model(spark, base).rpt_waterfall())
 
 
+def segment_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """ARR bridge per customer segment and legal entity, for segment dashboards."""
+    return A.segment_bridge(_model(spark, base).rpt_revenue_bridge(), _t(spark, base, "dim_customer"))
+
+
 def arr_rollup(spark: SparkSession, base: str) -> DataFrame:
     return A.arr_rollup(_model(spark, base).monthly_revenue())
 
