@@ -90,7 +90,11 @@ def _grr_nrr(df: DataFrame) -> DataFrame:
     )
 
 
-def bridge_from_deltas(delta_rows: DataFrame, carry: tuple = ()) -> DataFrame:
+#: optional bridge measures splitting upsell and downsell into price and volume parts
+PRICE_VOLUME_MEASURES = ("downsell_price", "downsell_volume", "upsell_price", "upsell_volume")
+
+
+def bridge_from_deltas(delta_rows: DataFrame, carry: tuple = (), price_volume: bool = False) -> DataFrame:
     """Four bridge rows (lm, l3m, ltm, ytd) per recurring delta row, in one pass.
 
     The periods are laid out as an array of structs and exploded, so the delta
@@ -101,6 +105,11 @@ def bridge_from_deltas(delta_rows: DataFrame, carry: tuple = ()) -> DataFrame:
     for p in PERIODS:
         fields = [F.lit(p).alias("period_type"), F.col(f"arr_{p}").cast(AMOUNT).alias("bop_arr")]
         fields += [F.col(f"{p}_{b}").cast(AMOUNT).alias(m) for m, b in BRIDGE_BUCKETS.items()]
+        if price_volume:
+            fields += [
+                F.col(f"{p}_delta_{kind}_{part}").alias(f"{kind}_{part}")
+                for kind in ("downsell", "upsell") for part in ("price", "volume")
+            ]
         structs.append(F.struct(*fields))
     exploded = rows.select(
         F.col("revenue_key").alias("snowball_key"), "customer_key", "product_key", "entity_key", "other_key",
@@ -110,7 +119,7 @@ def bridge_from_deltas(delta_rows: DataFrame, carry: tuple = ()) -> DataFrame:
     return exploded
 
 
-def bridge_from_non_recurring(nr: DataFrame, carry: tuple = ()) -> DataFrame:
+def bridge_from_non_recurring(nr: DataFrame, carry: tuple = (), price_volume: bool = False) -> DataFrame:
     """Every non-recurring row once, as an LTM bridge row with only bop, cross-sell, new and eop."""
     zero = F.lit(0).cast(AMOUNT)
     return nr.select(
@@ -123,13 +132,24 @@ def bridge_from_non_recurring(nr: DataFrame, carry: tuple = ()) -> DataFrame:
         F.col("new_customer").cast(AMOUNT).alias("new_customer"),
         zero.alias("reactivation"), zero.alias("winback"),
         F.col("arr").cast(AMOUNT).alias("eop_arr"), zero.alias("volume"), *carry,
+        *([F.lit(0.0).alias(m) for m in PRICE_VOLUME_MEASURES] if price_volume else []),
     )
 
 
-def rpt_revenue_bridge(delta_rows: DataFrame, non_recurring: DataFrame, carry: tuple = ()) -> DataFrame:
-    """Bridge rows of both parts; ``carry`` names extra columns of both inputs passed through."""
-    both = bridge_from_deltas(delta_rows, carry).unionByName(bridge_from_non_recurring(non_recurring, carry))
-    return _grr_nrr(both).select(*BRIDGE_COLUMNS, *carry)
+def rpt_revenue_bridge(
+    delta_rows: DataFrame, non_recurring: DataFrame, carry: tuple = (), price_volume: bool = False
+) -> DataFrame:
+    """Bridge rows of both parts; ``carry`` names extra columns of both inputs passed through.
+
+    With ``price_volume`` the delta rows must carry the price / volume split of
+    upsell and downsell, which is added as four more measures (0 for the
+    non-recurring rows); the parts sum to upsell and downsell.
+    """
+    both = bridge_from_deltas(delta_rows, carry, price_volume).unionByName(
+        bridge_from_non_recurring(non_recurring, carry, price_volume)
+    )
+    extra = PRICE_VOLUME_MEASURES if price_volume else ()
+    return _grr_nrr(both).select(*BRIDGE_COLUMNS, *extra, *carry)
 
 
 def _kpi_values(extra: bool) -> list:

@@ -299,9 +299,21 @@ class RevenueModel:
             F.col("ltm_delta_customer_new").alias("new_customer"),
         )
 
-    def rpt_revenue_bridge(self) -> DataFrame:
+    def rpt_revenue_bridge(self, *, price_volume: bool = False) -> DataFrame:
+        """The ARR bridge; ``price_volume`` adds upsell / downsell split into price and volume parts."""
         nr = self.non_recurring if self.non_recurring is not None else self.non_recurring_default()
-        return R.rpt_revenue_bridge(self.event_rows, nr)
+        rows = self.event_rows.withColumns(self._price_volume_parts()) if price_volume else self.event_rows
+        return R.rpt_revenue_bridge(rows, nr, price_volume=price_volume)
+
+    def _price_volume_parts(self) -> dict:
+        share = {p: F.coalesce(F.col(f"{p}_price_share"), F.lit(0.0)) for p in PERIODS}
+        parts = {}
+        for p in PERIODS:
+            for kind in ("upsell", "downsell"):
+                amount = F.col(f"{p}_delta_{kind}").cast("double")
+                parts[f"{p}_delta_{kind}_price"] = amount * share[p]
+                parts[f"{p}_delta_{kind}_volume"] = amount * (1 - share[p])
+        return parts
 
     def rpt_waterfall(self, *, extra_kpis: bool = False) -> DataFrame:
         return R.rpt_waterfall(self.rpt_revenue_bridge(), extra_kpis=extra_kpis)
@@ -329,11 +341,9 @@ class RevenueModel:
         return self.family.select(*_JOIN_KEYS, *[v.alias(k) for k, v in pv.items()])
 
     def price_volume_split(self) -> DataFrame:
-        share = {p: F.coalesce(F.col(f"{p}_price_share"), F.lit(0.0)) for p in PERIODS}
-        cols = []
-        for p in PERIODS:
-            for kind in ("upsell", "downsell"):
-                amount = F.col(f"{p}_delta_{kind}").cast("double")
-                cols.append((amount * share[p]).alias(f"{p}_delta_price_{kind}"))
-                cols.append((amount * (1 - share[p])).alias(f"{p}_delta_volume_{kind}"))
+        parts = self._price_volume_parts()
+        cols = [
+            parts[f"{p}_delta_{kind}_{part}"].alias(f"{p}_delta_{part}_{kind}")
+            for p in PERIODS for kind in ("upsell", "downsell") for part in ("price", "volume")
+        ]
         return self.event_rows.select(F.col("revenue_key").alias("delta_revenue_key"), "month_roll", *cols)

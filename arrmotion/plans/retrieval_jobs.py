@@ -46,6 +46,21 @@ def sql_index_load(spark: SparkSession, base: str) -> DataFrame:
     return IX.build_index(_t(spark, base, "sql_files"), _t(spark, base, "block_meta"), _t(spark, base, "block_vectors"))
 
 
+def merge_index(spark: SparkSession, base: str, index_root: str) -> DataFrame:
+    """Merge the freshly built index into the index table at ``index_root`` by ``block_id``.
+
+    Ids are stable, so loading the same corpus again replaces rows instead of
+    adding them; a new version is written and the newest is returned.
+    """
+    from arrmotion.streaming.tables import UpsertTable
+
+    built = sql_index_load(spark, base)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in built.schema.fields)
+    table = UpsertTable(index_root, ["block_id"], schema)
+    table.merge(built, table.next_version(spark))
+    return table.latest(spark)
+
+
 def index_size(spark: SparkSession, base: str) -> DataFrame:
     return IX.index_size(sql_index_load(spark, base))
 
@@ -94,11 +109,23 @@ def context_pack(spark: SparkSession, base: str) -> DataFrame:
     return AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index)
 
 
-def retrieval_context_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Index, retrieve, expand and pack in one job, with the index materialised once."""
-    ensure_checkpoint_dir(spark)
-    index = sql_index_load(spark, base).checkpoint(eager=True)
-    return AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index)
+def retrieval_context_batch(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Index, retrieve, expand and pack in one job; writes the index and the context table under ``work``.
+
+    The index is merged into ``work/index`` (reused and never duplicated on a
+    rerun) and the contexts are written to ``work/context`` for the answer step.
+    """
+    import os
+    import uuid
+
+    from arrmotion.streaming.tables import scratch_folder
+
+    work = work or scratch_folder(spark, f"retrieval_context-{uuid.uuid4().hex}")
+    index = merge_index(spark, base, os.path.join(work, "index")).drop("version")
+    packed = AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index)
+    out = os.path.join(work, "context")
+    packed.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def no_hit_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Hand-worked movement cases on small inputs built here, plus invariants.
 
 Every case is its own parent customer, billed 10 per active month (ARR 120
-for Recurring). Expected LM buckets were worked out by hand from the rules.
+for Recurring). The customers, products and amounts are made up for the
+test. Expected LM buckets were worked out by hand from the rules.
 """
 
 from __future__ import annotations
@@ -161,3 +162,9 @@ def test_bridge_grr_nrr_and_markers(model):
         assert r.nrr == r.bop_arr + r.customer_churn + r.product_churn + r.downsell + r.upsell + r.cross_sell
     for r in model.customer_months.collect():
         assert r.deactivation_helper + r.intermittent_churn_helper <= 1
+
+
+def test_price_volume_bridge_parts_sum_to_buckets(model):
+    for r in model.rpt_revenue_bridge(price_volume=True).collect():
+        assert abs(r.upsell_price + r.upsell_volume - float(r.upsell)) < 1e-6
+        assert abs(r.downsell_price + r.downsell_volume - float(r.downsell)) < 1e-6
