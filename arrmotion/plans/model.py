@@ -27,7 +27,6 @@ from arrmotion.operators.monthly import (
     with_arr,
 )
 from arrmotion.operators.periods import PERIODS, with_deltas, with_lags, with_ytd
-from arrmotion.session import materialise
 from arrmotion.sources.tables import read_table
 
 REVENUE_TABLES = ("fact_revenue", "dim_customer", "dim_product", "dim_calendar")
@@ -45,6 +44,9 @@ class RevenueModel:
 
     ``closed_only`` restricts the calendar to closed months and leaves out
     lines after the last closed month, so nobody churns into future months.
+    ``materialise`` keeps the shared layers (lagged grid, family aggregate,
+    family features) in the executors' cache, filled once, because every later
+    layer reads them with different columns; ``release()`` drops them.
     """
 
     def __init__(
@@ -65,12 +67,14 @@ class RevenueModel:
         self.non_recurring = non_recurring
         self.closed_only = closed_only
         self.materialise = materialise
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def from_rows(cls, rows: DataFrame, non_recurring: DataFrame | None = None) -> "RevenueModel":
         """A model whose feature rows were already computed (for example read back from a table)."""
         m = cls.__new__(cls)
         m.non_recurring = non_recurring
+        m._cached = []
         m.__dict__["rows"] = rows
         return m
 
@@ -93,37 +97,44 @@ class RevenueModel:
 
     @cached_property
     def lagged_grid(self) -> DataFrame:
-        """The subscription grid with ARR, lags and volume lags (all per-subscription windows)."""
-        return with_lags(self.arr_grid)
+        """The subscription grid with ARR, lags and volume lags (all per-subscription windows).
+
+        Kept in the executors' cache (memory, spilling to disk) and filled at
+        once: every later layer reads it, with different columns, and Spark's
+        cache serves all of them from one computation. A lost executor's cached
+        blocks are recomputed from the lineage.
+        """
+        lagged = with_lags(self.arr_grid)
+        if not self.materialise:
+            return lagged
+        lagged = lagged.persist(StorageLevel.MEMORY_AND_DISK)
+        lagged.count()
+        self._cached.append(lagged)
+        return lagged
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        """The grid with fiscal-year-end values and deltas, materialised once.
+        """The grid with fiscal-year-end values and deltas (read from the cached lagged grid)."""
+        return with_deltas(with_ytd(self.lagged_grid))
 
-        Every later layer reads it several times (family aggregate, contracts,
-        join back) with different column sets, which would otherwise recompute
-        the grid for each reader. Written as Parquet in the session's checkpoint
-        folder, it is computed once, later reads prune its columns, and the
-        lineage of the later layers starts here.
-        """
-        if not self.materialise:
-            return with_deltas(with_ytd(self.lagged_grid))
-        # The fiscal-year-end join reads the lagged grid twice (its March rows
-        # and all rows); keep it while the period rows are written so the grid
-        # is computed once.
-        lagged = self.lagged_grid.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return materialise(with_deltas(with_ytd(lagged)), "period_rows")
-        finally:
-            lagged.unpersist()
+    def release(self) -> None:
+        """Drop the model's cached tables from the executors."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     # ---- family and customer aggregates ------------------------------------
 
     @cached_property
     def family(self) -> DataFrame:
-        """Family aggregate, materialised: contracts, features and totals all read it."""
+        """Family aggregate, cached and filled at once: contracts, features and totals all read it."""
         fam = M.family_aggregate(self.period_rows)
-        return materialise(fam, "family") if self.materialise else fam
+        if not self.materialise:
+            return fam
+        fam = fam.persist(StorageLevel.MEMORY_AND_DISK)
+        fam.count()
+        self._cached.append(fam)
+        return fam
 
     @cached_property
     def customer_contract(self) -> DataFrame:
@@ -160,7 +171,13 @@ class RevenueModel:
             "customer_join_month", "customer_churn_month", "product_start_month", "product_churn_month",
             *CUSTOMER_FLAGS, *PRODUCT_FLAGS, *M.GAP_HELPERS, "is_event", "customer_cum_mrr",
         ]
-        return ff.select(*keep)
+        ff = ff.select(*keep)
+        if not self.materialise:
+            return ff
+        ff = ff.persist(StorageLevel.MEMORY_AND_DISK)
+        ff.count()
+        self._cached.append(ff)
+        return ff
 
     # ---- subscription rows with every feature ------------------------------
 

@@ -46,17 +46,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
 
-
-def materialise(df, name: str):
-    """Write ``df`` as a Parquet table in the checkpoint folder and return it read back.
-
-    Cuts the lineage like ``checkpoint()``, but computes the data once (no
-    second pass to save it), stores it columnar and lets later reads prune
-    columns. Each call writes a new folder, so concurrent jobs never share one.
-    """
-    import os
-    import uuid
-
-    path = os.path.join(ensure_checkpoint_dir(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
