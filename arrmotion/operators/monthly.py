@@ -97,6 +97,19 @@ def segments(lines: DataFrame) -> DataFrame:
     )
 
 
+def calendar_from_lines(lines: DataFrame) -> DataFrame:
+    """A calendar of every month from the first line month to twelve months after the last.
+
+    Used when no calendar table is given; one aggregate row, expanded.
+    """
+    bounds = lines.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    return bounds.select(
+        F.explode(
+            F.sequence(F.trunc("_lo", "MM"), F.add_months(F.trunc("_hi", "MM"), GRID_TAIL_MONTHS), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month_roll")
+    )
+
+
 def calendar_months(dim_calendar: DataFrame) -> DataFrame:
     cal = (
         dim_calendar.select("month_roll")
@@ -140,14 +153,15 @@ def aggregated_grid(
     """Gap-free grid of segments with hierarchy levels, mrr and volume.
 
     ``last_month`` (a Column or None) drops lines after that month, for
-    builds restricted to closed books.
+    builds restricted to closed books. Without a calendar table
+    (``dim_calendar`` None) the months come from the lines themselves.
     """
     lines = valid_lines(fact)
     if last_month is not None:
         lines = lines.where(F.col("month") <= last_month)
     cust, prod = level_lookups(dim_customer, dim_product)
     segs = segments(lines).join(cust, "customer_key", "left").join(prod, "product_key", "left")
-    grid = month_grid(segs, dim_calendar)
+    grid = month_grid(segs, dim_calendar if dim_calendar is not None else calendar_from_lines(lines))
     cell = F.try_element_at(F.col("by_month"), F.col("month_roll"))
     return grid.select(
         "revenue_key", "customer_key", "customer_level_1", "customer_level_2", "product_key", "product_level_1",

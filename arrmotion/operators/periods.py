@@ -33,22 +33,29 @@ def with_lags(arr_grid: DataFrame) -> DataFrame:
     return out
 
 
-def with_ytd(lagged: DataFrame) -> DataFrame:
+#: keys matching a row to the fiscal-year-end rows: the customer and product keys
+YTD_KEYS = ("customer_key", "product_key")
+
+
+def with_ytd(lagged: DataFrame, keys: tuple = YTD_KEYS) -> DataFrame:
     """Add ARR and volume at the previous fiscal-year end for the same customer and product key.
 
     The fiscal-year-end values are summed per (customer_key, product_key, month)
     over fiscal-year-end months only (a twelfth of the grid, combined map-side)
     and joined back on the shifted month. Rows with a NULL key match nothing
-    and get 0.
+    and get 0. ``keys=("revenue_key",)`` matches by subscription instead.
     """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     ends = (
-        lagged.where((F.col("ytd_helper") == 12) & F.col("customer_key").isNotNull() & F.col("product_key").isNotNull())
-        .groupBy("customer_key", "product_key", F.col("month_roll").alias("_ytd_month"))
+        lagged.where((F.col("ytd_helper") == 12) & present)
+        .groupBy(*keys, F.col("month_roll").alias("_ytd_month"))
         .agg(F.sum("arr").alias("_ytd_arr"), F.sum("volume").alias("_ytd_volume"))
     )
     return (
         lagged.withColumn("_ytd_month", F.add_months("month_roll", -F.col("ytd_helper")))
-        .join(ends, ["customer_key", "product_key", "_ytd_month"], "left")
+        .join(ends, [*keys, "_ytd_month"], "left")
         .withColumn("arr_ytd", F.coalesce("_ytd_arr", F.lit(0)).cast(AMOUNT))
         .withColumn("volume_ytd", F.coalesce("_ytd_volume", F.lit(0)).cast(AMOUNT))
         .drop("_ytd_month", "_ytd_arr", "_ytd_volume")

@@ -26,7 +26,7 @@ from arrmotion.operators.monthly import (
     aggregated_grid,
     with_arr,
 )
-from arrmotion.operators.periods import PERIODS, with_deltas, with_lags, with_ytd
+from arrmotion.operators.periods import PERIODS, YTD_KEYS, with_deltas, with_lags, with_ytd
 from arrmotion.sources.tables import read_table
 
 REVENUE_TABLES = ("fact_revenue", "dim_customer", "dim_product", "dim_calendar")
@@ -44,6 +44,11 @@ class RevenueModel:
 
     ``closed_only`` restricts the calendar to closed months and leaves out
     lines after the last closed month, so nobody churns into future months.
+    ``legacy_type_as_recurring`` reads the legacy revenue type '1' as
+    'Recurring' (so it also enters the bridge); ``ytd_by_subscription`` takes the
+    previous fiscal-year-end ARR of the same subscription instead of the same
+    customer and product key. ``dim_calendar`` may be None: the months then
+    run from the first line month to twelve months after the last.
     ``materialise`` keeps the shared layers (lagged grid, family aggregate,
     family features) in the executors' cache, filled once, because every later
     layer reads them with different columns; ``release()`` drops them.
@@ -59,8 +64,15 @@ class RevenueModel:
         *,
         closed_only: bool = False,
         materialise: bool = True,
+        legacy_type_as_recurring: bool = False,
+        ytd_by_subscription: bool = False,
     ):
+        if legacy_type_as_recurring:
+            fact = fact.withColumn(
+                "revenue_type", F.when(F.col("revenue_type") == "1", F.lit("Recurring")).otherwise(F.col("revenue_type"))
+            )
         self.fact = fact
+        self.ytd_keys = ("revenue_key",) if ytd_by_subscription else YTD_KEYS
         self.dim_customer = dim_customer
         self.dim_product = dim_product
         self.dim_calendar = dim_calendar
@@ -75,6 +87,7 @@ class RevenueModel:
         m = cls.__new__(cls)
         m.non_recurring = non_recurring
         m._cached = []
+        m.ytd_keys = YTD_KEYS
         m.__dict__["rows"] = rows
         return m
 
@@ -90,7 +103,7 @@ class RevenueModel:
     def arr_grid(self) -> DataFrame:
         cal = self.dim_calendar
         last = None
-        if self.closed_only:
+        if self.closed_only and cal is not None:
             cal = cal.where(F.col("closed"))
             last = cal.select(F.max("month_roll")).scalar()
         return with_arr(aggregated_grid(self.fact, self.dim_customer, self.dim_product, cal, last_month=last))
@@ -115,7 +128,7 @@ class RevenueModel:
     @cached_property
     def period_rows(self) -> DataFrame:
         """The grid with fiscal-year-end values and deltas (read from the cached lagged grid)."""
-        return with_deltas(with_ytd(self.lagged_grid))
+        return with_deltas(with_ytd(self.lagged_grid, self.ytd_keys))
 
     def release(self) -> None:
         """Drop the model's cached tables from the executors."""

@@ -168,3 +168,18 @@ def test_price_volume_bridge_parts_sum_to_buckets(model):
     for r in model.rpt_revenue_bridge(price_volume=True).collect():
         assert abs(r.upsell_price + r.upsell_volume - float(r.upsell)) < 1e-6
         assert abs(r.downsell_price + r.downsell_volume - float(r.downsell)) < 1e-6
+
+
+def test_calendar_from_lines_and_options(spark, model):
+    no_cal = RevenueModel(model.fact, model.dim_customer, model.dim_product, None, materialise=False)
+    months_no_cal = {r.month_roll for r in no_cal.monthly_revenue().collect()}
+    assert min(months_no_cal) == D(2023, 3, 1) and max(months_no_cal) == D(2025, 12, 1)
+    legacy = build(spark, [("L1", 9, "P1", "1", D(2024, 1, 1), "10")], [(9, "Parent L")], [("P1", "Family one")])
+    relabelled = RevenueModel(legacy.fact, legacy.dim_customer, legacy.dim_product, legacy.dim_calendar,
+                              legacy.non_recurring, materialise=False, legacy_type_as_recurring=True)
+    assert legacy.rpt_revenue_bridge().count() == 0
+    assert relabelled.rpt_revenue_bridge().where("period_type = 'lm'").count() > 0
+    by_key = RevenueModel(model.fact, model.dim_customer, model.dim_product, model.dim_calendar,
+                          materialise=False, ytd_by_subscription=True)
+    rows = {r.month_roll: float(r.arr_ytd) for r in by_key.period_rows.where("revenue_key = 'G1'").collect()}
+    assert rows[D(2024, 4, 1)] == 120
