@@ -125,3 +125,52 @@ def test_refresh_restart_and_incremental(spark):
     assert sorted((tuple(r) for r in RF.run_incremental(spark, base, work2, cut).collect()), key=repr) == exp
     shutil.rmtree(work)
     shutil.rmtree(work2)
+
+
+def test_upsert_merge_is_idempotent_and_order_free(spark, tmp_path):
+    from arrmotion.streaming.tables import UpsertTable
+
+    # made-up line versions for the test
+    schema = "line_id bigint, revenue int, loaded_at timestamp_ntz"
+    a = spark.createDataFrame([(1, 10, dt.datetime(2024, 1, 1)), (2, 20, dt.datetime(2024, 1, 1))], schema)
+    b = spark.createDataFrame([(1, 11, dt.datetime(2024, 2, 1)), (3, 30, dt.datetime(2024, 2, 1))], schema)
+    old = spark.createDataFrame([(2, 19, dt.datetime(2023, 12, 1))], schema)
+    results = []
+    for order in ([a, b, old], [b, old, a, b], [old, b, a, a]):
+        t = UpsertTable(str(tmp_path / f"t{len(results)}"), ["line_id"], schema, order_by="loaded_at")
+        for i, batch in enumerate(order):
+            t.merge(batch, i)
+        t.merge(order[-1], len(order) - 1)
+        results.append(sorted(tuple(r) for r in t.latest(spark).collect()))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == [(1, 11, dt.datetime(2024, 2, 1)), (2, 20, dt.datetime(2024, 1, 1)), (3, 30, dt.datetime(2024, 2, 1))]
+
+
+def test_request_spacing_survives_restart(spark):
+    src = data_dir("sf0.01")
+    base = tempfile.mkdtemp(prefix="run-")
+    folder, rest = _split_table(src, "ask_log", base, "asked_at", dt.datetime(2025, 9, 1))
+    work = tempfile.mkdtemp(prefix="run-")
+    SJ.run_request_spacing(spark, base, work)
+    pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
+    got = {r.request_id: (r.accepted, r.wait_ms) for r in SJ.run_request_spacing(spark, base, work).collect()}
+    rows = {r["request_id"]: r for r in pq.read_table(f"{src}/ask_log.parquet").to_pylist()}
+    sessions = {}
+    for r in rows.values():
+        sessions.setdefault(r["session_id"], []).append(r)
+    exp = {}
+    for rs in sessions.values():
+        rs.sort(key=lambda r: (r["asked_at"], r["request_id"]))
+        last = None
+        for r in rs:
+            if last is None:
+                exp[r["request_id"]] = (True, None)
+                last = r["asked_at"]
+                continue
+            wait = (r["asked_at"] - last) // dt.timedelta(milliseconds=1)
+            exp[r["request_id"]] = (wait >= 2000, wait)
+            if wait >= 2000:
+                last = r["asked_at"]
+    assert got == exp
+    shutil.rmtree(base)
+    shutil.rmtree(work)
