@@ -69,6 +69,21 @@ def customer_contract(family: DataFrame) -> DataFrame:
     )
 
 
+def contract_at_levels(monthly: DataFrame, levels: tuple, prefix: str = "customer") -> DataFrame:
+    """Join, last active and churn month per combination of hierarchy ``levels``.
+
+    Over monthly rows with non-zero MRR; NULL values form their own groups.
+    Used for extra hierarchy levels (for example parent account and segment);
+    the aggregate combines map-side.
+    """
+    return (
+        monthly.where(F.col("mrr") != 0)
+        .groupBy(*levels)
+        .agg(F.min("month_roll").alias(f"{prefix}_join_month"), F.max("month_roll").alias(f"{prefix}_end_month"))
+        .withColumn(f"{prefix}_churn_month", F.add_months(f"{prefix}_end_month", 1))
+    )
+
+
 def customer_product_contract(family: DataFrame) -> DataFrame:
     """Start, last active and churn month per (parent, product family) over months with non-zero MRR."""
     return (

@@ -14,6 +14,7 @@ from arrmotion.operators import analytics as A
 from arrmotion.operators import guards as G
 from arrmotion.operators import monthly as MO
 from arrmotion.operators.intake import fact_intake as _fact_intake
+from arrmotion.operators.movement import contract_at_levels
 from arrmotion.plans.model import RevenueModel
 from arrmotion.sources.tables import read_table
 
@@ -84,13 +85,7 @@ def product_churn_month(spark: SparkSession, base: str) -> DataFrame:
 
 def two_level_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Customer contracts at (parent account, segment) grain."""
-    grid = _model(spark, base).arr_grid
-    return (
-        grid.where(F.col("mrr") != 0)
-        .groupBy("customer_level_1", "customer_level_2")
-        .agg(F.min("month_roll").alias("customer_join_month"), F.max("month_roll").alias("customer_end_month"))
-        .withColumn("customer_churn_month", F.add_months("customer_end_month", 1))
-    )
+    return contract_at_levels(_model(spark, base).arr_grid, ("customer_level_1", "customer_level_2"))
 
 
 def revenue_lags(spark: SparkSession, base: str) -> DataFrame:
