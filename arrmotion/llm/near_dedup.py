@@ -19,6 +19,10 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: rounds of candidates; from the second on, only buckets whose documents are not linked yet take part
 ROUNDS = 3
+#: centres of such a bucket in each later round
+CENTRES = 12
+#: limit of the bitmap by which tasks find the documents to compare
+FILTER_BITS = 1 << 27
 #: the bins an empty bin borrows from, in order; a filled bin comes first in its own row
 BORROW = np.stack([np.append(i, np.delete(order, np.flatnonzero(order == i))) for i, order in enumerate(np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1))])
 
@@ -78,14 +82,35 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def sets_of(wanted: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """doc_id and shingle set of the wanted documents.
+
+    Their ids are marked in a bitmap of FILTER_BITS bits at most, by which tasks skip
+    other texts before anything is shuffled. A few more documents may pass.
+    """
+    bits = min(FILTER_BITS, max(1 << 15, 1 << (64 * wanted.count()).bit_length()))
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    parts = wanted.select((spot + 1).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks"))
+    marks = np.zeros(bits // 8, dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        start = (row.part - 1) * len(row.marks)
+        marks[start : start + len(row.marks)] = np.frombuffer(row.marks, np.uint8)
+    lookup = docs.sparkSession.sparkContext.broadcast(marks)
 
-    def sets(batches):
+    def run(batches):
         for batch in batches:
+            spots = batch.column("spot").to_numpy()
+            batch = batch.filter(pa.array((lookup.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1).astype(bool)))
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), length)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    found = docs.select("doc_id", "text", spot.alias("spot")).mapInArrow(run, "doc_id long, shingles binary")
+    return stored(found, "shingle-sets").dropDuplicates(["doc_id"])
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+
     def compare(batches):
         for batch in batches:
             similar = []
@@ -96,12 +121,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
             chosen = pa.array(similar, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(chosen), batch.column("b").filter(chosen)], ["a", "b"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
-    # many documents may be compared with one: its set goes to several parts
-    spread = pairs.withColumn("_salt", salt("a"))
-    left = spread.join(known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    right = spread.select("b", "_salt").distinct().join(known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+    # many documents may be compared with one: its set goes to a few parts
+    spread = pairs.withColumn("_salt", salt("a", 8))
+    left = spread.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    right = spread.select("b", "_salt").distinct().join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     return left.join(right, ["b", "_salt"]).select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
@@ -130,30 +153,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     copies = stored(copies, "set-copies")
     single = copies.filter("doc_id = first").select("doc_id")
     rows = signed.join(single, "doc_id", "left_semi").select("doc_id", F.col("doc_id").alias("group"), F.explode("buckets").alias("bucket"))
-    links = groups = None
+    links = named = sets = None
     for number in range(ROUNDS):
-        order = F.xxhash64("doc_id", "bucket", F.lit(number)) if number else F.col("doc_id")
-        rows = join_group_totals(
-            rows.withColumn("_order", order), ["bucket"], "doc_id",
-            low=(F.min("group"), "min"), high=(F.max("group"), "max"), chosen=(F.min("_order"), "min"),
-        ).filter("low != high")
-        rows = stored(rows.select("doc_id", "group", "bucket", (F.col("_order") == F.col("chosen")).alias("centre")), "open-buckets")
-        centres = rows.filter("centre").select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("of_b"))
-        spread = centres.join(rows.select("bucket", salt("doc_id").alias("_salt")).distinct(), "bucket")
-        pairs = rows.withColumn("_salt", salt("doc_id")).join(spread, ["bucket", "_salt"]).filter(F.col("group") != F.col("of_b"))
-        pairs = stored(pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct(), "candidates")
+        # the smallest id after flipping bits, different ones in each bucket and round, names the centre
+        flip = F.xxhash64("bucket", F.lit(number)) if number else F.lit(0).cast("long")
+        open_buckets = rows.groupBy("bucket").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("doc_id").bitwiseXOR(flip)).alias("chosen"), F.count("*").alias("size")
+        ).filter("low != high").filter(F.col("size") > (2 if number else 1))
+        rows = rows.join(open_buckets.select("bucket", "chosen"), "bucket")
+        rows = stored(rows.select("doc_id", "group", "bucket", F.col("chosen").bitwiseXOR(flip).alias("centre")), "open-buckets")
+        if sets is None:
+            sets = sets_of(rows.select("doc_id").distinct(), docs, shingle_words)
+        pairs = rows.filter("doc_id != centre").select("doc_id", "group", "centre").distinct()
+        if named is not None:
+            pairs = pairs.join(named.select(F.col("doc_id").alias("centre"), "component"), "centre", "left")
+            pairs = pairs.filter(F.col("group") != F.coalesce("component", "centre"))
+        pairs = stored(pairs.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), "candidates")
         if pairs.isEmpty():
             break
-        found = stored(confirmed(pairs, docs, shingle_words, percent), "links")
+        found = stored(confirmed(pairs, sets, percent), "links")
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        if number + 1 < ROUNDS:
-            named = groups.select(F.col("node").alias("doc_id"), F.col("component"))
-            rows = rows.join(named, "doc_id", "left").select("doc_id", F.coalesce("component", "group").alias("group"), "bucket")
-    if groups is not None:
-        copies = copies.join(groups.select(F.col("node").alias("first"), "component"), "first", "left")
+        named = components(links).select(F.col("node").alias("doc_id"), "component")
+        rows = rows.join(named, "doc_id", "left").select("doc_id", F.coalesce("component", "group").alias("group"), "bucket")
+        if number == 0:
+            mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+            several = F.array(*(F.xxhash64("bucket", F.lit(i)) for i in range(CENTRES)))
+            rows = rows.join(mixed.filter("low != high AND size > 2").select("bucket"), "bucket").select("doc_id", "group", F.explode(several).alias("bucket"))
+    if named is not None:
+        copies = copies.join(named.select(F.col("doc_id").alias("first"), "component"), "first", "left")
         copies = copies.select("doc_id", F.coalesce("component", "first").alias("first"))
     return signed.join(copies, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), (F.coalesce("first", "doc_id") == F.col("doc_id")).alias("kept")

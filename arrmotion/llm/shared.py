@@ -27,8 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def salt(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+def salt(column: str, parts: int = SALTS) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(parts))
 
 
 def join_group_totals(rows: DataFrame, key: list[str], spread: str, **totals: tuple[Column, str]) -> DataFrame:
