@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrmotion.functions.storage import written
 from arrmotion.operators import buckets as B
 from arrmotion.operators import movement as M
 from arrmotion.operators import reports as R
@@ -49,9 +48,10 @@ class RevenueModel:
     previous fiscal-year-end ARR of the same subscription instead of the same
     customer and product key. ``dim_calendar`` may be None: the months then
     run from the first line month to twelve months after the last.
-    ``materialise`` keeps the shared layers (lagged grid, family aggregate,
-    family features) in the executors' cache, filled once, because every later
-    layer reads them with different columns; ``release()`` drops them.
+    ``materialise`` writes the shared layers (lagged grid, family aggregate,
+    family features) to the shared checkpoint folder, once for each model, because
+    every later layer reads them with different columns. A new model reads its
+    inputs anew, so reports follow the tables.
     """
 
     def __init__(
@@ -79,14 +79,12 @@ class RevenueModel:
         self.non_recurring = non_recurring
         self.closed_only = closed_only
         self.materialise = materialise
-        self._cached: list[DataFrame] = []
 
     @classmethod
     def from_rows(cls, rows: DataFrame, non_recurring: DataFrame | None = None) -> "RevenueModel":
         """A model whose feature rows were already computed (for example read back from a table)."""
         m = cls.__new__(cls)
         m.non_recurring = non_recurring
-        m._cached = []
         m.ytd_keys = YTD_KEYS
         m.__dict__["rows"] = rows
         return m
@@ -112,42 +110,27 @@ class RevenueModel:
     def lagged_grid(self) -> DataFrame:
         """The subscription grid with ARR, lags and volume lags (all per-subscription windows).
 
-        Kept in the executors' cache (memory, spilling to disk) and filled at
-        once: every later layer reads it, with different columns, and Spark's
-        cache serves all of them from one computation. A lost executor's cached
-        blocks are recomputed from the lineage.
+        Written once: every later layer reads it, with different columns.
         """
         lagged = with_lags(self.arr_grid)
         if not self.materialise:
             return lagged
-        lagged = lagged.persist(StorageLevel.MEMORY_AND_DISK)
-        lagged.count()
-        self._cached.append(lagged)
-        return lagged
+        return written(lagged, "lagged-grid")
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        """The grid with fiscal-year-end values and deltas (read from the cached lagged grid)."""
+        """The grid with fiscal-year-end values and deltas (read from the written lagged grid)."""
         return with_deltas(with_ytd(self.lagged_grid, self.ytd_keys))
 
-    def release(self) -> None:
-        """Drop the model's cached tables from the executors."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-
     # ---- family and customer aggregates ------------------------------------
 
     @cached_property
     def family(self) -> DataFrame:
-        """Family aggregate, cached and filled at once: contracts, features and totals all read it."""
+        """Family aggregate, written once: contracts, features and totals all read it."""
         fam = M.family_aggregate(self.period_rows)
         if not self.materialise:
             return fam
-        fam = fam.persist(StorageLevel.MEMORY_AND_DISK)
-        fam.count()
-        self._cached.append(fam)
-        return fam
+        return written(fam, "family")
 
     @cached_property
     def customer_contract(self) -> DataFrame:
@@ -187,10 +170,7 @@ class RevenueModel:
         ff = ff.select(*keep)
         if not self.materialise:
             return ff
-        ff = ff.persist(StorageLevel.MEMORY_AND_DISK)
-        ff.count()
-        self._cached.append(ff)
-        return ff
+        return written(ff, "family-features")
 
     # ---- subscription rows with every feature ------------------------------
 

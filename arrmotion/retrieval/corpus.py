@@ -139,17 +139,17 @@ def search_text() -> Column:
     )
 
 
+#: a whole text that is one JSON array of strings
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+STRING_ARRAY = rf"^[ \t\n\r]*\[[ \t\n\r]*(?:{_JSON_STRING}[ \t\n\r]*(?:,[ \t\n\r]*{_JSON_STRING}[ \t\n\r]*)*+)?\][ \t\n\r]*\z"
+
+
 def parse_dependencies(text: Column) -> Column:
     """Dependency text as a list of names.
 
     A JSON array of strings gives its elements in order; anything else (a
-    bare word, '', broken JSON, JSON that is not an array of strings) gives a
+    bare word, '', broken JSON, text after the array, JSON that is not an array of strings) gives a
     one-element list with the text unchanged. NULL reads as ''.
     """
     d = F.coalesce(text, F.lit(""))
-    v = F.try_parse_json(d)
-    is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-    elems = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-    all_strings = F.forall(elems, lambda e: F.coalesce(F.schema_of_variant(e) == "STRING", F.lit(False)))
-    as_list = F.transform(elems, lambda e: F.try_variant_get(e, "$", "string"))
-    return F.when(is_array & F.coalesce(all_strings, F.lit(False)), as_list).otherwise(F.array(d))
+    return F.when(d.rlike(STRING_ARRAY), F.from_json(d, "array<string>")).otherwise(F.array(d))

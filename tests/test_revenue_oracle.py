@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from arrmotion.plans import movement_checks as MC
 from arrmotion.plans import revenue_jobs as RJ
+from arrmotion.plans.model import REVENUE_TABLES
 from compare import assert_same
 from conftest import data_dir
 
@@ -21,13 +25,17 @@ def test_every_check_has_a_job():
 @pytest.mark.parametrize("name", CHECKED)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_matches_duckdb(spark, name, scale):
-    if scale == "odd" and name not in ODD_SUBSET:
-        pytest.skip("covered at the small scale")
     base = data_dir(scale)
     assert_same(getattr(RJ, name)(spark, base), getattr(MC, f"{name.upper()}_SQL"), base)
 
 
-ODD_SUBSET = {
-    "monthly_revenue", "period_revenue", "customer_lifecycle_events", "gap_helpers", "delta_revenue",
-    "rpt_revenue", "rpt_revenue_bridge", "top_movers", "arr_rollup",
-}
+
+def test_reports_follow_their_tables(spark, tmp_path):
+    for name in (*REVENUE_TABLES, "non_recurring_revenue"):
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+    before = RJ.rpt_revenue(spark, str(tmp_path)).count()
+    fact = pq.read_table(tmp_path / "fact_revenue.parquet")
+    (tmp_path / "fact_revenue.parquet").chmod(0o644)
+    pq.write_table(fact.slice(0, len(fact) // 2), tmp_path / "fact_revenue.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert RJ.rpt_revenue(spark, str(tmp_path)).count() < before
