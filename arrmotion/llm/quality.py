@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arrmotion.llm.shared import join_group_totals, stored
 
 #: labelled documents the classifier is fitted on, at most; the fit runs on the driver
-TRAINING_DOCS = 5000
+TRAINING_DOCS = 4000
 #: documents of the sample that must hold a feature before it gets a weight
 LEAST_DOCS = 4
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
@@ -32,19 +32,21 @@ def tokens(text: str | None) -> set[str]:
 
 def fit(texts: list[str], unwanted: list[bool]) -> tuple[dict[str, float], float]:
     """Logistic regression on the presence of features: weights and intercept."""
-    docs = [{f for t in tokens(text) for f in features(t)} for text in texts]
-    frequency = Counter(f for doc in docs for f in doc)
+    held = lambda text: {f for t in tokens(text) for f in features(t)}
+    frequency = Counter()
+    for text in texts:
+        frequency.update(held(text))
     column = {f: i for i, f in enumerate(sorted(f for f, n in frequency.items() if n >= LEAST_DOCS))}
     y = np.array(unwanted, dtype=float)
     if not column or y.min() == y.max():
         return {}, 0.0
-    held = [[column[f] for f in doc if f in column] for doc in docs]
-    row = np.repeat(np.arange(len(docs)), [len(h) for h in held])
-    col = np.concatenate([np.array(h, dtype=np.int64) for h in held])
+    del frequency
+    columns = [np.array([column[f] for f in held(text) if f in column], dtype=np.int64) for text in texts]
+    row, col = np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate(columns)
     weights, bias = np.zeros(len(column)), math.log(y.mean() / (1 - y.mean()))
     slope, bias_slope = np.full(len(column), 1e-8), 1e-8
     for _ in range(STEPS):
-        error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, weights[col], len(docs)), -30, 30))) - y
+        error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, weights[col], len(texts)), -30, 30))) - y
         gradient = np.bincount(col, error[row], len(column)) + 0.1 * weights
         slope += gradient**2
         bias_slope += error.sum() ** 2
