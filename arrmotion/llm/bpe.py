@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrmotion.llm.shared import give_back_memory
+
 #: distinct words that a task keeps; past it the table starts anew, which changes no result
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 
 
 class WordTable:
@@ -49,7 +51,7 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _groups(texts: pa.Array, size: int = 1 << 22):
+def _groups(texts: pa.Array, size: int = 1 << 20):
     """Lists of split texts of about ``size`` bytes together."""
     group, total = [], 0
     for text in texts.cast(pa.binary()):
@@ -78,6 +80,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     model = read_tokenizer(tokenizer_path)
 
     def run(batches):
+        give_back_memory()
         table = WordTable(model)
         for batch in batches:
             at = 0
@@ -90,6 +93,8 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
                 at += len(words)
+        del table
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")
 
@@ -99,6 +104,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     model = read_tokenizer(tokenizer_path)
 
     def run(batches):
+        give_back_memory()
         table = WordTable(model)
         for batch in batches:
             counts = []
@@ -106,5 +112,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 table.add(words)
                 counts += [sum([len(table.ids[w]) for w in text]) // 4 for text in words]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+        del table
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arrmotion.llm.components import components
 from arrmotion.llm.hashing import STEP, mix, sequence_hashes, word_hashes
-from arrmotion.llm.shared import join_group_totals, salt, stored
+from arrmotion.llm.shared import give_back_memory, join_group_totals, salt, stored
 
 #: at a similarity of 0.8, two documents share none of the buckets once in twenty million pairs
 BANDS, ROWS = 32, 4
@@ -78,6 +78,7 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "buckets"],
             )
+        give_back_memory()
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
 
@@ -103,6 +104,7 @@ def sets_of(wanted: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             batch = batch.filter(pa.array((lookup.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1).astype(bool)))
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), length)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+        give_back_memory()
 
     found = docs.select("doc_id", "text", spot.alias("spot")).mapInArrow(run, "doc_id long, shingles binary")
     return stored(found, "shingle-sets").dropDuplicates(["doc_id"])
@@ -120,6 +122,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * both >= percent * (len(a) + len(b) - both))
             chosen = pa.array(similar, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(chosen), batch.column("b").filter(chosen)], ["a", "b"])
+        give_back_memory()
 
     # many documents may be compared with one: its set goes to a few parts
     spread = pairs.withColumn("_salt", salt("a", 8))

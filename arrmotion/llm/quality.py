@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrmotion.llm.shared import join_group_totals, stored
+from arrmotion.llm.shared import give_back_memory, join_group_totals, stored
 
 #: labelled documents the classifier is fitted on, at most; the fit runs on the driver
 TRAINING_DOCS = 4000
@@ -88,7 +88,7 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
         known = shared.value
         sums: dict[str, float] = {}
         for batch in batches:
-            if len(sums) > 500_000:
+            if len(sums) > 300_000:
                 sums.clear()
             scores = []
             for text in batch.column("text"):
@@ -99,6 +99,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
                     total += value
                 scores.append(max(-30.0, min(30.0, total)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "host", "path")), pa.array(scores, pa.float64())], ["doc_id", "host", "path", "text_score"])
+        del sums
+        give_back_memory()
 
     read = docs.select(
         F.col("doc_id").cast("long"), "text",
