@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,37 +18,27 @@ from arrmotion.llm.shared import give_back_memory
 
 #: distinct words that a task keeps; past it the table starts anew, which changes no result
 TABLE_WORDS = 200_000
+#: text that is encoded together; larger packs ask for fewer words in all and take more memory
+PACK_BYTES = 16 << 20
+ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
 
-class WordTable:
-    """Encodes words, each distinct one once, with a tokenizer that never merges across white space.
+@cache
+def _tokenizer(tokenizer_json: str):
+    """The tokenizer and the text of each of its ids; a worker process loads them once."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
 
-    ``ids`` maps a word to its token ids as little-endian unsigned 32-bit
-    integers, ``pieces`` maps it to the text those ids decode to.
-    """
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.piece_of = [self.tokenizer.id_to_token(i) for i in range(size)]
-        self.ids: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, str] = {}
-
-    def add(self, texts: list[list[bytes]]) -> None:
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
-            self.pieces.clear()
-        new = list(set().union(*texts).difference(self.ids))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            ids = found.ids
-            self.ids[word] = b"".join([i.to_bytes(4, "little") for i in ids])
-            self.pieces[word] = " ".join([self.piece_of[i] for i in ids])
+def encode_words(tokenizer_json: str, words: list[bytes]) -> list[bytes]:
+    """Token ids of each word, as little-endian unsigned 32-bit integers."""
+    found = _tokenizer(tokenizer_json)[0].encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    return [b"".join([i.to_bytes(4, "little") for i in one.ids]) for one in found]
 
 
 def read_tokenizer(path: str) -> str:
@@ -51,7 +47,7 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _groups(texts: pa.Array, size: int = 1 << 20):
+def _groups(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[list[bytes]]]:
     """Lists of split texts of about ``size`` bytes together."""
     group, total = [], 0
     for text in texts.cast(pa.binary()):
@@ -65,6 +61,24 @@ def _groups(texts: pa.Array, size: int = 1 << 20):
         yield group
 
 
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, pa.RecordBatch]]:
+    """Rows in packs of about PACK_BYTES of text: a key made from the content, the compressed rows, and the rows."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        if not len(ends):
+            continue
+        parts = int(ends[-1]) // PACK_BYTES + 1
+        cuts = np.unique(np.searchsorted(ends, [ends[-1] * i // parts for i in range(1, parts)]))
+        for low, high in zip([0, *cuts], [*cuts, len(ends)]):
+            if low < high:
+                rows = batch.slice(low, high - low)
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(rows)
+                packed = sink.getvalue().to_pybytes()
+                yield xxhash.xxh3_64_intdigest(packed) >> 1, packed, rows
+
+
 def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode whole texts and decode the ids again.
 
@@ -74,45 +88,90 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoded; other columns are ignored.
 
     Texts are split at white space, where this kind of tokenizer (BPE with word
-    ends) never merges. Each task encodes a distinct word once and puts the ids
-    back at the word's positions; only the input is read, nothing is shuffled.
+    ends) never merges. Neighbouring rows form packs. Each pack sends its distinct
+    words to the slots of a word table, where every distinct word of the corpus is
+    encoded once. The ids return to the packs and take the places of the words;
+    the vocabulary, a table of fixed size, turns them into text again.
     """
     model = read_tokenizer(tokenizer_path)
+    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def run(batches):
+    def pack(batches):
+        for key, packed, _ in _packs(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([packed], pa.binary())], ["pack", "packed"])
         give_back_memory()
-        table = WordTable(model)
-        for batch in batches:
-            at = 0
-            for words in _groups(batch.column("text")):
-                table.add(words)
-                ids = [b"".join([table.ids[w] for w in text]) for text in words]
-                decoded = [" ".join(filter(None, [table.pieces[w] for w in text])) for text in words]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(words)), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
-                )
-                at += len(words)
-        del table
+
+    def ask(batches):
+        for key, _, rows in _packs(batches):
+            words = set()
+            for group in _groups(rows.column("text")):
+                words.update(*group)
+            asked = defaultdict(list)
+            for word in sorted(words):
+                asked[xxhash.xxh32_intdigest(word) % slots].append(word)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(asked), pa.int32()), pa.array([key] * len(asked), pa.int64()), pa.array([b" ".join(w) for w in asked.values()], pa.binary())],
+                ["slot", "pack", "words"],
+            )
+        give_back_memory()
+
+    def answer(asked: pa.Table) -> pa.Table:
+        table, sizes, ids = {}, [], []
+        for words in asked.column("words"):
+            words = words.as_py().split()
+            new = [w for w in words if w not in table]
+            table.update(zip(new, encode_words(model, new)))
+            found = [table[w] for w in words]
+            sizes.append(np.array([len(i) for i in found], "<u4").tobytes())
+            ids.append(b"".join(found))
+        return pa.table({"pack": asked.column("pack"), "words": asked.column("words"), "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
+
+    def restore(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        table = {}
+        for words, sizes, ids in zip(*(answers.column(c) for c in ("words", "sizes", "ids"))):
+            ends, ids = np.cumsum(np.frombuffer(sizes.as_py(), "<u4")).tolist(), ids.as_py()
+            table.update(zip(words.as_py().split(), [ids[a:b] for a, b in zip([0, *ends], ends)]))
+        piece_of = _tokenizer(model)[1]
+        pieces = {w: " ".join([piece_of[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in table.items()}
+        out = []
+        for packed in packs.column("packed"):
+            rows, at = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks(), 0
+            for texts in _groups(rows.column("text")):
+                ids = [b"".join([table[w] for w in text]) for text in texts]
+                decoded = [" ".join(filter(None, [pieces[w] for w in text])) for text in texts]
+                doc_id = rows.column("doc_id").slice(at, len(texts)).combine_chunks()
+                out.append(pa.RecordBatch.from_arrays([doc_id, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=ENCODED))
+                at += len(texts)
+        del table, pieces
         give_back_memory()
+        return pa.Table.from_batches(out, ENCODED)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")
+    answers = docs.mapInArrow(ask, "slot int, pack long, words binary").groupBy("slot").applyInArrow(answer, "pack long, words binary, sizes binary, ids binary")
+    packs = docs.mapInArrow(pack, "pack long, packed binary")
+    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(restore, "doc_id long, n_tokens long, ids binary, decoded string")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id and n_tokens of every row; as ``encode_decode``, without the ids."""
+    """doc_id and n_tokens of every row, by the rules of ``encode_decode``.
+
+    A number a word is all that is needed, so each task keeps its own table of
+    words and nothing is shuffled.
+    """
     model = read_tokenizer(tokenizer_path)
 
     def run(batches):
-        give_back_memory()
-        table = WordTable(model)
+        sizes: dict[bytes, int] = {}
         for batch in batches:
             counts = []
-            for words in _groups(batch.column("text")):
-                table.add(words)
-                counts += [sum([len(table.ids[w]) for w in text]) // 4 for text in words]
+            for texts in _groups(batch.column("text")):
+                if len(sizes) > TABLE_WORDS:
+                    sizes.clear()
+                new = list(set().union(*texts).difference(sizes))
+                sizes.update(zip(new, [len(ids) // 4 for ids in encode_words(model, new)]))
+                counts += [sum([sizes[w] for w in text]) for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
-        del table
+        del sizes
         give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")
