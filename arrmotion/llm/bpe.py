@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +80,17 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, pa.R
                 yield xxhash.xxh3_64_intdigest(packed) >> 1, packed, rows
 
 
+def _asked(rows: pa.RecordBatch | pa.Table, slots: int) -> dict[int, list[bytes]]:
+    """The distinct words of a pack by the slot that encodes them, in order."""
+    words = set()
+    for group in _groups(rows.column("text")):
+        words.update(*group)
+    asked = defaultdict(list)
+    for word in sorted(words):
+        asked[xxhash.xxh32_intdigest(word) % slots].append(word)
+    return asked
+
+
 def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode whole texts and decode the ids again.
 
@@ -104,14 +116,9 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def ask(batches):
         for key, _, rows in _packs(batches):
-            words = set()
-            for group in _groups(rows.column("text")):
-                words.update(*group)
-            asked = defaultdict(list)
-            for word in sorted(words):
-                asked[xxhash.xxh32_intdigest(word) % slots].append(word)
+            asked = _asked(rows, slots)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(asked), pa.int32()), pa.array([key] * len(asked), pa.int64()), pa.array([b" ".join(w) for w in asked.values()], pa.binary())],
+                [pa.array(list(asked), pa.int32()), pa.array([key] * len(asked), pa.int64()), pa.array([zstandard.compress(b" ".join(w)) for w in asked.values()], pa.binary())],
                 ["slot", "pack", "words"],
             )
         give_back_memory()
@@ -119,35 +126,39 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
         table, sizes, ids = {}, [], []
         for words in asked.column("words"):
-            words = words.as_py().split()
+            words = zstandard.decompress(words.as_py()).split()
             new = [w for w in words if w not in table]
             table.update(zip(new, encode_words(model, new)))
             found = [table[w] for w in words]
-            sizes.append(np.array([len(i) for i in found], "<u4").tobytes())
-            ids.append(b"".join(found))
-        return pa.table({"pack": asked.column("pack"), "words": asked.column("words"), "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
+            sizes.append(zstandard.compress(np.array([len(i) for i in found], "<u4").tobytes()))
+            ids.append(zstandard.compress(b"".join(found)))
+        return pa.table({"pack": asked.column("pack"), "slot": asked.column("slot"), "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
     def restore(packs: pa.Table, answers: pa.Table) -> pa.Table:
-        table = {}
-        for words, sizes, ids in zip(*(answers.column(c) for c in ("words", "sizes", "ids"))):
-            ends, ids = np.cumsum(np.frombuffer(sizes.as_py(), "<u4")).tolist(), ids.as_py()
-            table.update(zip(words.as_py().split(), [ids[a:b] for a, b in zip([0, *ends], ends)]))
-        piece_of = _tokenizer(model)[1]
-        pieces = {w: " ".join([piece_of[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in table.items()}
         out = []
+        answered = dict(zip(answers.column("slot").to_pylist(), zip(answers.column("sizes"), answers.column("ids"))))
+        piece_of = _tokenizer(model)[1]
         for packed in packs.column("packed"):
             rows, at = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks(), 0
+            table = {}
+            for slot, words in _asked(rows, slots).items():
+                if slot in answered:
+                    sizes, ids = (zstandard.decompress(part.as_py()) for part in answered[slot])
+                    ends = np.cumsum(np.frombuffer(sizes, "<u4")).tolist()
+                    table.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+                else:  # the rows came in another order when read again, so nobody asked for this pack
+                    table.update(zip(words, encode_words(model, words)))
+            pieces = {w: " ".join([piece_of[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in table.items()}
             for texts in _groups(rows.column("text")):
                 ids = [b"".join([table[w] for w in text]) for text in texts]
                 decoded = [" ".join(filter(None, [pieces[w] for w in text])) for text in texts]
                 doc_id = rows.column("doc_id").slice(at, len(texts)).combine_chunks()
                 out.append(pa.RecordBatch.from_arrays([doc_id, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=ENCODED))
                 at += len(texts)
-        del table, pieces
         give_back_memory()
         return pa.Table.from_batches(out, ENCODED)
 
-    answers = docs.mapInArrow(ask, "slot int, pack long, words binary").groupBy("slot").applyInArrow(answer, "pack long, words binary, sizes binary, ids binary")
+    answers = docs.mapInArrow(ask, "slot int, pack long, words binary").groupBy("slot").applyInArrow(answer, "pack long, slot int, sizes binary, ids binary")
     packs = docs.mapInArrow(pack, "pack long, packed binary")
     return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(restore, "doc_id long, n_tokens long, ids binary, decoded string")
 
