@@ -245,3 +245,21 @@ def price_volume_columns() -> dict[str, F.Column]:
         out[f"{p}_volume_effect"] = volume
         out[f"{p}_price_share"] = F.when(s != 0, price / s)
     return out
+
+
+def price_volume_flags() -> dict[str, F.Column]:
+    """Whether price and volume took part in the family-level ARR change, per period (1 or 0).
+
+    Unit prices are compared by cross-multiplied decimals, so no rounding
+    error makes equal prices differ.
+    """
+    exact = lambda name: F.col(name).cast("decimal(18,2)")
+    out = {}
+    for p in PERIODS:
+        a, ap, v, vp = (exact(c) for c in ("sum_arr", f"sum_arr_{p}", "sum_volume", f"sum_volume_{p}"))
+        both = (v != 0) & (vp != 0)
+        price = both & (a * vp != ap * v)
+        volume = F.when(both, (v != vp) & (ap != 0)).otherwise(F.col(f"sum_arr_{p}_delta") != 0)
+        out[f"price_change_{p}"] = F.when(price, 1).otherwise(0)
+        out[f"volume_change_{p}"] = F.when(volume, 1).otherwise(0)
+    return out

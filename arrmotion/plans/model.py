@@ -38,6 +38,15 @@ GREW_FLAGS = tuple(f"{p}_product_{k}" for p in PERIODS for k in ("grew", "declin
 RANKED_FLAGS = tuple(f"{p}_{k}_flag" for p in PERIODS for k in ("cross_sell", "upsell", "downsell"))
 
 
+def _period_revenue_columns() -> list:
+    return [
+        F.col("revenue_key").alias("period_revenue_key"), "customer_key", "customer_level_1", "product_key",
+        "product_level_1", "entity_key", "other_key", "month_roll", "revenue_type", "mrr", "arr", "volume",
+        *[f"arr_{p}" for p in PERIODS], *[f"arr_{p}_delta" for p in PERIODS],
+        *[f"sum_arr_{p}_delta" for p in PERIODS],
+    ]
+
+
 class RevenueModel:
     """All movement layers over one set of inputs.
 
@@ -86,7 +95,7 @@ class RevenueModel:
         m = cls.__new__(cls)
         m.non_recurring = non_recurring
         m.ytd_keys = YTD_KEYS
-        m.__dict__["rows"] = rows
+        m.__dict__["rows"] = m.__dict__["period_sums"] = rows
         return m
 
     @classmethod
@@ -235,12 +244,26 @@ class RevenueModel:
     def product_delta_sums(self) -> DataFrame:
         return self.family.select(*_JOIN_KEYS, *[f"sum_arr_{p}_delta" for p in PERIODS])
 
+    @cached_property
+    def period_sums(self) -> DataFrame:
+        """Subscription months with the delta sums of their family; NULL where a level is NULL."""
+        return self.period_rows.join(self.product_delta_sums(), list(_JOIN_KEYS), "left")
+
     def period_revenue(self) -> DataFrame:
-        return self.rows.select(
-            F.col("revenue_key").alias("period_revenue_key"), "customer_key", "customer_level_1", "product_key",
-            "product_level_1", "entity_key", "other_key", "month_roll", "revenue_type", "mrr", "arr", "volume",
-            *[f"arr_{p}" for p in PERIODS], *[f"arr_{p}_delta" for p in PERIODS],
+        return self.period_sums.select(*_period_revenue_columns())
+
+    def period_price_volume(self) -> DataFrame:
+        """Period revenue with the price effect, price shares and change flags of its family."""
+        effects, flags = M.price_volume_columns(), M.price_volume_flags()
+        family = self.family.select(
+            *_JOIN_KEYS,
             *[f"sum_arr_{p}_delta" for p in PERIODS],
+            effects["lm_price_effect"].alias("abs_price_lm_delta"),
+            *[effects[f"{p}_price_share"].alias(f"percentage_price_change_{p}") for p in PERIODS],
+            *[flag.alias(name) for name, flag in flags.items()],
+        )
+        return self.period_rows.join(family, list(_JOIN_KEYS), "left").select(
+            *_period_revenue_columns(), "abs_price_lm_delta", *[f"percentage_price_change_{p}" for p in PERIODS], *flags
         )
 
     def customer_lifecycle_events(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrmotion.functions.storage import written
 from arrmotion.operators import analytics as A
 from arrmotion.operators import guards as G
 from arrmotion.operators import monthly as MO
@@ -166,6 +167,11 @@ def price_volume_effects(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).price_volume_effects()
 
 
+def period_price_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Period revenue with price and volume columns, written as a table for later layers."""
+    return written(_model(spark, base).period_price_volume(), "period-price-volume")
+
+
 def price_volume_split(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).price_volume_split()
 

@@ -170,6 +170,18 @@ def test_price_volume_bridge_parts_sum_to_buckets(model):
         assert abs(r.downsell_price + r.downsell_volume - float(r.downsell)) < 1e-6
 
 
+def test_price_and_volume_flags(model):
+    """E pays 10, 15 and 5 a month for one seat: first all volume, then price alone."""
+    rows = model.period_price_volume().where("period_revenue_key = 'E1' AND month_roll BETWEEN '2024-01-01' AND '2024-05-01'")
+    got = {
+        r.month_roll.month: (r.abs_price_lm_delta, r.percentage_price_change_lm, r.price_change_lm, r.volume_change_lm)
+        for r in rows.collect()
+    }
+    assert got == {
+        1: (0.0, 0.0, 0, 1), 2: (60.0, 1.0, 1, 0), 3: (-120.0, 1.0, 1, 0), 4: (0.0, 0.0, 0, 1), 5: (0.0, None, 0, 0),
+    }
+
+
 def test_calendar_from_lines_and_options(spark, model):
     no_cal = RevenueModel(model.fact, model.dim_customer, model.dim_product, None, materialise=False)
     months_no_cal = {r.month_roll for r in no_cal.monthly_revenue().collect()}
