@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrmotion.llm.shared import stored
+
 #: neighbouring lengths whose sums are taken in one task
 SPAN = 1024
 
@@ -23,6 +25,7 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     neighbouring lengths, and over the totals of the spans.
     """
     lengths = counts.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")).agg(F.count("*").alias("n_docs"))
+    lengths = stored(lengths, "token-lengths")  # read twice below; the texts are encoded once
     lengths = lengths.withColumn("span", F.floor(F.col("n_tokens") / SPAN)).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     spans = lengths.groupBy("span").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t"))
     later = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
