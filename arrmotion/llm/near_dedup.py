@@ -155,19 +155,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     copies = join_group_totals(filled, ["set_key"], "doc_id", first=(F.min("doc_id"), "min")).select("doc_id", "first").distinct()
     copies = stored(copies, "set-copies")
     single = copies.filter("doc_id = first").select("doc_id")
-    rows = signed.join(single, "doc_id", "left_semi").select("doc_id", F.col("doc_id").alias("group"), F.explode("buckets").alias("bucket"))
+    rows = signed.join(single, "doc_id", "left_semi").select("doc_id", "n_shingles", F.col("doc_id").alias("group"), F.explode("buckets").alias("bucket"))
     links = named = sets = None
+    fits = lambda size, other: 100 * F.least(size, other) >= percent * F.greatest(size, other)  # else too unlike in size to be linked
     for number in range(ROUNDS):
-        # the smallest id after flipping bits, different ones in each bucket and round, names the centre
-        flip = F.xxhash64("bucket", F.lit(number)) if number else F.lit(0).cast("long")
+        # the smallest id after flipping bits names a centre; buckets that hold much the same documents agree on theirs
+        flips = [F.xxhash64(F.lit(number), F.lit(i)) for i in range(CENTRES)] if number else [F.lit(0).cast("long")]
         open_buckets = rows.groupBy("bucket").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("doc_id").bitwiseXOR(flip)).alias("chosen"), F.count("*").alias("size")
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
+            F.array(*(F.struct(F.min(order).bitwiseXOR(flip).alias("id"), F.min_by("n_shingles", order).alias("size")) for flip in flips for order in [F.col("doc_id").bitwiseXOR(flip)])).alias("centres"),
         ).filter("low != high").filter(F.col("size") > (2 if number else 1))
-        rows = rows.join(open_buckets.select("bucket", "chosen"), "bucket")
-        rows = stored(rows.select("doc_id", "group", "bucket", F.col("chosen").bitwiseXOR(flip).alias("centre")), "open-buckets")
+        met = stored(rows.join(open_buckets.select("bucket", "centres"), "bucket"), "open-buckets")
+        rows = met.drop("centres")
         if sets is None:
             sets = sets_of(rows.select("doc_id").distinct(), docs, shingle_words)
-        pairs = rows.filter("doc_id != centre").select("doc_id", "group", "centre").distinct()
+        # a document has BANDS buckets at most, so its list of centres is short
+        pairs = met.groupBy("doc_id", "group", "n_shingles").agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres"))
+        others = F.filter("centres", lambda c: (c["id"] != F.col("doc_id")) & fits(c["size"], F.col("n_shingles")))
+        pairs = pairs.select("doc_id", "group", F.explode(others["id"]).alias("centre"))
         if named is not None:
             pairs = pairs.join(named.select(F.col("doc_id").alias("centre"), "component"), "centre", "left")
             pairs = pairs.filter(F.col("group") != F.coalesce("component", "centre"))
@@ -179,11 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             continue
         links = found if links is None else links.unionByName(found)
         named = components(links).select(F.col("node").alias("doc_id"), "component")
-        rows = rows.join(named, "doc_id", "left").select("doc_id", F.coalesce("component", "group").alias("group"), "bucket")
-        if number == 0:
-            mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-            several = F.array(*(F.xxhash64("bucket", F.lit(i)) for i in range(CENTRES)))
-            rows = rows.join(mixed.filter("low != high AND size > 2").select("bucket"), "bucket").select("doc_id", "group", F.explode(several).alias("bucket"))
+        rows = rows.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "group").alias("group"), "bucket")
     if named is not None:
         copies = copies.join(named.select(F.col("doc_id").alias("first"), "component"), "first", "left")
         copies = copies.select("doc_id", F.coalesce("component", "first").alias("first"))
