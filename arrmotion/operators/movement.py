@@ -84,6 +84,23 @@ def contract_at_levels(monthly: DataFrame, levels: tuple, prefix: str = "custome
     )
 
 
+def running_contract(monthly: DataFrame, levels: tuple) -> DataFrame:
+    """Per combination of ``levels`` and month: its contract months and the MRR up to and including the month.
+
+    The windows run over one row a month, so their size is bounded by the calendar.
+    """
+    per_month = monthly.groupBy(*levels, "month_roll").agg(F.sum("mrr").alias("mrr"), _nz("mrr").alias("active"))
+    active = F.when(F.col("active") == 1, F.col("month_roll"))
+    whole = Window.partitionBy(*levels)
+    so_far = whole.orderBy("month_roll").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        *levels, "month_roll",
+        F.min(active).over(whole).alias("customer_join_month"),
+        F.add_months(F.max(active).over(whole), 1).alias("customer_churn_month"),
+        F.sum("mrr").over(so_far).alias("customer_cum_mrr"),
+    )
+
+
 def customer_product_contract(family: DataFrame) -> DataFrame:
     """Start, last active and churn month per (parent, product family) over months with non-zero MRR."""
     return (

@@ -54,16 +54,17 @@ WATERFALL_COLUMNS = (
 )
 
 
-def rpt_revenue(rows: DataFrame, *, with_level: bool = False) -> DataFrame:
+def rpt_revenue(rows: DataFrame, *, levels: tuple = ()) -> DataFrame:
     """Monthly revenue with cohort, tenure, cumulative lifetime value and new/churn indicators.
 
     ``rows`` carries the parent's contract months and its running MRR per month.
+    ``levels`` names hierarchy columns to keep.
     """
     m = F.col("month_roll")
     matched = F.col("customer_join_month").isNotNull()
     return rows.select(
-        F.col("revenue_key"), "customer_key", "product_key", "entity_key", "other_key", "revenue_type", "month_roll",
-        "arr", "mrr",
+        F.col("revenue_key"), "customer_key", *levels, "product_key", "entity_key", "other_key", "revenue_type",
+        "month_roll", "arr", "mrr",
         F.col("customer_join_month").alias("customer_cohort"),
         months_between("customer_join_month", m).cast("int").alias("customer_tenure"),
         F.when(matched & (m <= F.col("customer_churn_month")), F.col("customer_cum_mrr"))
@@ -73,7 +74,6 @@ def rpt_revenue(rows: DataFrame, *, with_level: bool = False) -> DataFrame:
         "volume",
         F.coalesce((m == F.col("customer_join_month")), F.lit(False)).cast("int").alias("is_customer_new"),
         F.coalesce((m == F.col("customer_churn_month")), F.lit(False)).cast("int").alias("is_customer_churn"),
-        *(["customer_level_1"] if with_level else []),
     )
 
 

@@ -322,7 +322,17 @@ class RevenueModel:
         return self.event_rows.select(F.col("revenue_key").alias("delta_revenue_key"), "month_roll", *cols)
 
     def rpt_revenue(self, *, with_level: bool = False) -> DataFrame:
-        return R.rpt_revenue(self.rows, with_level=with_level)
+        return R.rpt_revenue(self.rows, levels=("customer_level_1",) if with_level else ())
+
+    def two_level_rpt_revenue(self) -> DataFrame:
+        """The revenue report with (parent account, segment) as the customer.
+
+        Contract months and running MRR come from one aggregate per pair and month;
+        a pair with a NULL part matches nothing.
+        """
+        levels = ("customer_level_1", "customer_level_2")
+        grid = written(self.arr_grid, "arr-grid") if self.materialise else self.arr_grid
+        return R.rpt_revenue(grid.join(M.running_contract(grid, levels), [*levels, "month_roll"], "left"), levels=levels)
 
     def non_recurring_default(self) -> DataFrame:
         """Non-recurring LTM bridge input derived from the movement layers."""

@@ -61,6 +61,11 @@ def merge_index(spark: SparkSession, base: str, index_root: str) -> DataFrame:
     return table.latest(spark)
 
 
+def embedding_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """What the embedding job has to do next, with the text of each block."""
+    return IX.embedding_worklist(_t(spark, base, "sql_files"), _t(spark, base, "block_meta"), _t(spark, base, "block_vectors"))
+
+
 def index_size(spark: SparkSession, base: str) -> DataFrame:
     return IX.index_size(sql_index_load(spark, base))
 

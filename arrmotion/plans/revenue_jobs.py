@@ -17,6 +17,7 @@ from arrmotion.operators import monthly as MO
 from arrmotion.operators.intake import fact_intake as _fact_intake
 from arrmotion.operators.movement import contract_at_levels
 from arrmotion.plans.model import RevenueModel
+from arrmotion.functions.storage import written
 from arrmotion.sources.tables import read_table
 
 
@@ -89,6 +90,11 @@ def two_level_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     return contract_at_levels(_model(spark, base).arr_grid, ("customer_level_1", "customer_level_2"))
 
 
+def two_level_rpt_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The revenue report with the pair of parent account and segment as the customer, written as a table."""
+    return written(_model(spark, base).two_level_rpt_revenue(), "two-level-revenue-report")
+
+
 def revenue_lags(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).revenue_lags()
 
@@ -210,6 +216,18 @@ def kpi_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
     return A.kpi_monthly_totals(_model(spark, base).rpt_waterfall())
 
 
+def kpi_restatement(spark: SparkSession, base: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """How lines loaded from ``since`` on changed the KPI totals of months reported before.
+
+    A month counts as reported two months after its first day.
+    """
+    before, now = _model(spark, base), _model(spark, base)
+    before.fact = before.fact.where(F.col("loaded_at") < F.lit(since).cast(before.fact.schema["loaded_at"].dataType))
+    due = F.add_months("month_roll", 2).cast("timestamp") <= F.lit(since).cast("timestamp")
+    totals = [A.kpi_monthly_totals(m.rpt_waterfall().where(due)) for m in (before, now)]
+    return A.kpi_changes(*totals)
+
+
 def cohort_retention_matrix(spark: SparkSession, base: str) -> DataFrame:
     m = _model(spark, base)
     return A.cohort_retention_matrix(m.rpt_revenue(with_level=True))

@@ -50,6 +50,22 @@ def build_index(sql_files: DataFrame, block_meta: DataFrame, block_vectors: Data
     return with_vec.withColumn("block_id", block_id()).select(*INDEX_COLUMNS)
 
 
+def embedding_worklist(sql_files: DataFrame, block_meta: DataFrame, block_vectors: DataFrame) -> DataFrame:
+    """Blocks to embed next: without a vector, with unusable ones only, or embedded before their file last changed."""
+    embedded = block_vectors.groupBy("path", "block").agg(
+        F.count(F.lit(1)).alias("vectors"), F.max(F.when(valid_vector("embedding"), F.col("embedded_at"))).alias("last_embedded")
+    )
+    changed = sql_files.select("path", F.col("modified_at").alias("last_changed"))
+    blocks = enriched_blocks(sql_files, block_meta).select(block_id().alias("block_id"), "path", "block", C.search_text().alias("search_text"))
+    reason = (
+        F.when(F.col("vectors").isNull(), "missing")
+        .when(F.col("last_embedded").isNull(), "invalid")
+        .when(F.col("last_embedded") < F.col("last_changed"), "outdated")
+    )
+    found = blocks.join(changed, "path").join(embedded, ["path", "block"], "left").withColumn("reason", reason)
+    return found.where(F.col("reason").isNotNull()).select("block_id", "path", "block", "search_text", "reason")
+
+
 def index_size(index: DataFrame) -> DataFrame:
     return index.groupBy("schema").agg(
         F.count(F.lit(1)).alias("blocks"),
