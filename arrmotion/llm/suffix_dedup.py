@@ -58,10 +58,11 @@ class _Regions:
         new = np.diff(anchor, prepend=-1) != 0
         low, self.anchor, self.gram = low[new], anchor[new], gram[new]
         high = np.append(low[1:] - 1, len(self.data) - length)[: len(low)]
-        # strings do not cross documents; the gap of length - 1 bytes leaves one side of a region
-        end = self.starts[np.searchsorted(self.starts, low, "right")] if len(low) else low
-        cut = low + length > end
-        low, high = np.where(cut, np.maximum(low, end), low), np.where(cut, high, np.minimum(high, end - length))
+        # strings do not cross documents: a region keeps its starts in the first document that has one, as the next is a whole string further on
+        whole = np.flatnonzero(np.diff(self.starts) >= length)
+        last = self.starts[whole + 1] - length
+        own = np.searchsorted(last, low)
+        low, high = np.maximum(low, np.append(self.starts[whole], len(self.data))[own]), np.minimum(high, np.append(last, -1)[own])
         keep = low <= high
         self.low, self.high, self.anchor, self.gram = low[keep], high[keep], self.anchor[keep], self.gram[keep]
         self.key = np.array([xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in zip(self.low.tolist(), (self.high + length).tolist())], dtype=np.uint64)
