@@ -1,4 +1,4 @@
-"""Near-duplicate documents: one-permutation MinHash, banded buckets, star-shaped candidates, exact confirmation."""
+"""Near-duplicate documents: one-permutation MinHash, banded buckets, star-shaped candidates, an exact search for what these leave, exact confirmation."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ BINS = BANDS * ROWS
 ROUNDS = 3
 #: centres of such a bucket in each later round
 CENTRES = 12
+#: slots, at most, of the table that tells rare shingles from common ones
+SLOTS = 1 << 22
+SLOTS_PER_PART = 1 << 16
+#: rows of a common shingle that one task joins to the others
+ROWS_PER_PART = 512
 #: limit of the bitmap by which tasks find the documents to compare
 FILTER_BITS = 1 << 27
 #: the bins an empty bin borrows from, in order; a filled bin comes first in its own row
@@ -131,6 +136,75 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return left.join(right, ["b", "_salt"]).select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def shingle_counts(sets: DataFrame, slots: int) -> np.ndarray:
+    """How many shingles of the sets fall into each slot."""
+
+    def count(batches):
+        seen = np.zeros(slots, dtype=np.uint32)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                at, hits = np.unique(np.frombuffer(shingles.as_buffer(), "<u8") % np.uint64(slots), return_counts=True)
+                seen[at] += hits.astype(np.uint32)
+        for part in range(slots // SLOTS_PER_PART):
+            own = seen[part * SLOTS_PER_PART : (part + 1) * SLOTS_PER_PART]
+            if len(at := np.flatnonzero(own)):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "slots": pa.array([at.astype("<u4").tobytes()], pa.binary()), "counts": pa.array([own[at].tobytes()], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(SLOTS_PER_PART, dtype=np.uint32)
+        for at, hits in zip(table["slots"].to_pylist(), table["counts"].to_pylist()):
+            total[np.frombuffer(at, "<u4")] += np.frombuffer(hits, np.uint32)
+        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    counts = np.zeros(slots, dtype=np.uint32)
+    parts = sets.select("shingles").mapInArrow(count, "part int, slots binary, counts binary")
+    for row in parts.groupBy("part").applyInArrow(add, "part int, counts binary").toLocalIterator():
+        counts[row.part * SLOTS_PER_PART : (row.part + 1) * SLOTS_PER_PART] = np.frombuffer(row.counts, np.uint32)
+    return counts
+
+
+def pairs_by_rare_shingles(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different groups, with all that are similar enough among them.
+
+    ``left`` has doc_id, n_shingles and group. With every set in one order, rare
+    shingles first, the first shingle that two similar sets share stands near the
+    start of both, as all they share comes from there on. So only the starts are
+    joined. ``reach`` is the size of the largest set that can still be similar if
+    nothing before the shingle is shared.
+    """
+    known = join_group_totals(left, ["group"], "doc_id", members=(F.count("*"), "sum")).join(sets, "doc_id")
+    total = left.agg(F.sum("n_shingles")).first()[0]
+    slots = min(SLOTS, max(SLOTS_PER_PART, 1 << (2 * total).bit_length()))
+    lookup = left.sparkSession.sparkContext.broadcast(shingle_counts(known, slots))
+
+    def starts(batches):
+        for batch in batches:
+            found, reach = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for shingles in batch.column("shingles"):
+                own = np.frombuffer(shingles.as_buffer(), "<u8")
+                counts = lookup.value[own % np.uint64(slots)]
+                order = np.lexsort((own, counts))[: len(own) - -(-percent * len(own) // 100) + 1]
+                shared = np.flatnonzero(counts[order] > 1)
+                found.append(own[order[shared]])
+                reach.append((100 + percent) * (len(own) - shared) // percent - len(own))
+            at = np.repeat(np.arange(len(batch)), [len(f) for f in found[1:]])
+            rows = batch.select(["doc_id", "n_shingles", "group", "members"]).take(pa.array(at))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(reach))], [*rows.schema.names, "shingle", "reach"])
+        give_back_memory()
+
+    rows = known.select("doc_id", "n_shingles", "group", "members", "shingles").mapInArrow(starts, "doc_id long, n_shingles long, group long, members long, shingle long, reach long")
+    rows = join_group_totals(
+        stored(rows, "rare-shingles"), ["shingle"], "doc_id", holders=(F.count("*"), "sum"), least=(F.min("n_shingles"), "min"),
+        low=(F.min("group"), "min"), high=(F.max("group"), "max"), largest=(F.max(F.struct("members", "group")), "max"),
+    ).filter("low != high AND reach >= least")
+    rows = stored(rows.withColumn("parts", F.expr(f"holders div {ROWS_PER_PART} + 1")), "shared-shingles")
+    # one document of each pair is outside the shingle's largest group; the rows of a common shingle go to several parts
+    one = rows.filter("group != largest.group").select("shingle", F.expr("pmod(xxhash64(doc_id), parts)").alias("part"), F.struct("doc_id", "n_shingles", "group", "reach").alias("a"))
+    other = rows.select("shingle", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), F.struct("doc_id", "n_shingles", "group", "reach").alias("b"))
+    met = one.join(other, ["shingle", "part"]).filter("a.group != b.group AND a.reach >= b.n_shingles AND b.reach >= a.n_shingles")
+    return met.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked, directly or through others, by similar sets of word shingles.
 
@@ -145,9 +219,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets are first taken together, so copies make no pairs. In
     each bucket, every document is compared with one other, the bucket's centre, so
     candidates grow with the rows. Buckets that still hold documents of several
-    groups get new centres at random in the next round. Confirmation reads the
-    full sets, so no wrong link is made; a right one is lost only if the pair, and
-    all paths around it, met in no bucket with a centre in common.
+    groups get new centres at random in the next round. What is still mixed after
+    the last round is searched for all similar pairs by rare shingles. Confirmation
+    reads the full sets, so no wrong link is made; a right one is lost only if the
+    pair, and all paths around it, have no bucket in common.
     """
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(signatures(docs, shingle_words), "signatures")
@@ -185,6 +260,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         links = found if links is None else links.unionByName(found)
         named = components(links).select(F.col("node").alias("doc_id"), "component")
         rows = rows.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "group").alias("group"), "bucket")
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    left = stored(rows.join(mixed, "bucket", "left_semi").select("doc_id", "n_shingles", "group").distinct(), "mixed-documents")
+    if not left.isEmpty():
+        pairs = stored(pairs_by_rare_shingles(left, sets, percent), "candidates")
+        found = stored(confirmed(pairs, sets, percent), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            named = components(links).select(F.col("node").alias("doc_id"), "component")
     if named is not None:
         copies = copies.join(named.select(F.col("doc_id").alias("first"), "component"), "first", "left")
         copies = copies.select("doc_id", F.coalesce("component", "first").alias("first"))
