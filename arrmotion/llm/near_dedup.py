@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``docs`` (doc_id, text) doc_id, n_shingles, component_id (smallest doc_id of the
     group) and kept (it is that document). Null, empty and blank texts have no
     shingles and are linked to nothing. Rows that repeat a doc_id share its group.
-    Rows without doc_id are left out. Other columns are ignored.
+    Rows without doc_id are linked to nothing either: they have no component_id and
+    are kept. Other columns are ignored.
 
     Documents with equal sets are first taken together, so copies make no pairs. In
     each bucket, every document is compared with one other, the bucket's centre, so
@@ -224,9 +225,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reads the full sets, so no wrong link is made; a right one is lost only if the
     pair, and all paths around it, have no bucket in common.
     """
-    docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(signatures(docs, shingle_words), "signatures")
-    filled = signed.filter("n_shingles > 0").select("doc_id", "set_key")
+    filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").select("doc_id", "set_key")
     copies = join_group_totals(filled, ["set_key"], "doc_id", first=(F.min("doc_id"), "min")).select("doc_id", "first").distinct()
     copies = stored(copies, "set-copies")
     single = copies.filter("doc_id = first").select("doc_id")
@@ -243,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         met = stored(rows.join(open_buckets.select("bucket", "centres"), "bucket"), "open-buckets")
         rows = met.drop("centres")
         if sets is None:
-            sets = sets_of(rows.select("doc_id").distinct(), docs, shingle_words)
+            sets = sets_of(rows.select("doc_id").distinct(), docs.filter("doc_id IS NOT NULL"), shingle_words)
         # a document has BANDS buckets at most, so its list of centres is short
         pairs = met.groupBy("doc_id", "group", "n_shingles").agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres"))
         others = F.filter("centres", lambda c: (c["id"] != F.col("doc_id")) & fits(c["size"], F.col("n_shingles")))
@@ -272,5 +273,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         copies = copies.join(named.select(F.col("doc_id").alias("first"), "component"), "first", "left")
         copies = copies.select("doc_id", F.coalesce("component", "first").alias("first"))
     return signed.join(copies, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), (F.coalesce("first", "doc_id") == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), F.coalesce("first", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept")
     )
