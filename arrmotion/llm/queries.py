@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from arrmotion.llm.bpe import encode_decode, token_counts
 from arrmotion.llm.decontaminate import contaminated
 from arrmotion.llm.exact_dedup import exact_duplicates
+from arrmotion.llm.fill_middle import fill_in_middle, restored
 from arrmotion.llm.line_dedup import drop_common_lines
 from arrmotion.llm.near_dedup import near_duplicates
+from arrmotion.llm.ngram_model import score, train
 from arrmotion.llm.passage_dedup import remove_repeated_passages
 from arrmotion.llm.quality import classify
 from arrmotion.llm.secrets import find_secrets
@@ -88,3 +90,17 @@ def repeated_bytes_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the strings of 100 bytes that occur earlier."""
     found = remove_repeated_bytes(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept").alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents turned into fill-in-the-middle examples."""
+    found = fill_in_middle(_table(spark, folder, "documents")).withColumn("restored", restored())
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"), _sha256("restored").alias("restored_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model that has not seen a tenth of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    model = train(docs.filter(~held_out))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
