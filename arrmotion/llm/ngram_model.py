@@ -17,7 +17,7 @@ from arrmotion.llm.shared import give_back_memory, new_folder, stored
 
 START, END = mix(np.arange(1, 3, dtype=np.uint64))
 #: bytes of text whose n-grams fall into one shard, that are counted together, and that are scored together
-SHARD_BYTES, COUNT_BYTES, SCORE_BYTES = 1 << 24, 1 << 24, 1 << 23
+SHARD_BYTES, COUNT_BYTES, SCORE_BYTES = 1 << 24, 1 << 24, 1 << 22
 #: contexts with more than this share of all tokens are spread over all shards
 COMMON = 1 / 512
 #: upper bits of a key that come from the n-gram's context, so that the n-grams of a context lie together
@@ -111,28 +111,23 @@ class Model:
                     found[:, edges[shard] : edges[shard + 1]] = np.where(stored[at] == own, numbers[:, at], 0)
         return found
 
-    def numbers(self, grams: np.ndarray) -> np.ndarray:
-        keys, back = np.unique(self.keys(grams), return_inverse=True)
-        return self.find(len(grams), keys)[:, back]
-
     def log_probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each token but START, and its count in training."""
         at = np.flatnonzero(tokens != START)
         chance = np.full(len(at), 1 / (self.types + 1))  # one more for unknown words
-        context = np.repeat(self.whole[:, None], len(at), axis=1)
+        total, rest = self.whole[TOTAL], self.discounts[0] @ self.whole[ONCE:]
         for level in range(1, self.order + 1):
-            places = at if level == self.order else np.arange(level - 1, len(tokens))
-            numbers = self.numbers(np.stack([tokens[places - back] for back in range(level - 1, -1, -1)]))
-            own = numbers if level == self.order else numbers[:, at - level + 1]
+            top = level == self.order
+            places = at if top else np.arange(level - 1, len(tokens))
+            keys, back = np.unique(self.keys(np.stack([tokens[places - i] for i in range(level - 1, -1, -1)])), return_inverse=True)
+            found, own = self.find(level, keys), back if top else back[at - level + 1]
             if level == 1:
-                counts = own[COUNT]
-            seen = own[0]
-            less = np.where(seen > 0, self.discounts[level - 1][np.clip(seen, 1, 3).astype(int) - 1], 0)
-            rest = self.discounts[level - 1] @ context[ONCE:]
-            total = np.where(context[TOTAL] > 0, context[TOTAL], 1)
-            chance = np.where(context[TOTAL] > 0, (seen - less + rest * chance) / total, chance)
-            if level < self.order:
-                context = numbers[:, at - level]
+                counts = found[COUNT][own]
+            less = np.where(found[0] > 0, self.discounts[level - 1][np.clip(found[0], 1, 3).astype(int) - 1], 0)
+            chance = np.where(total > 0, ((found[0] - less)[own] + rest * chance) / np.maximum(total, 1), chance)
+            if not top:
+                context = back[at - level]
+                total, rest = found[TOTAL][context], (self.discounts[level] @ found[ONCE:])[context]
         return np.log10(chance), counts
 
 
