@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from arrmotion.llm.hashing import mix, word_hashes
 from arrmotion.llm.shared import give_back_memory, new_folder, stored
 
 START, END = mix(np.arange(1, 3, dtype=np.uint64))
 #: bytes of text whose n-grams fall into one shard, that are counted together, and that are scored together
-SHARD_BYTES, COUNT_BYTES, SCORE_BYTES = 1 << 24, 1 << 24, 1 << 22
+SHARD_BYTES, COUNT_BYTES, SCORE_BYTES = 1 << 24, 1 << 24, 1 << 21
 #: contexts with more than this share of all tokens are spread over all shards
 COMMON = 1 / 512
 #: upper bits of a key that come from the n-gram's context, so that the n-grams of a context lie together
@@ -144,7 +145,7 @@ def _messages(model: Model, grams: np.ndarray, numbers: np.ndarray) -> Iterator[
     edges = np.searchsorted(model.shard(keys), np.arange(model.shards + 1))
     for shard in np.flatnonzero(np.diff(edges)):
         own = slice(edges[shard], edges[shard + 1])
-        yield len(grams), int(shard), grams[:, first[own]].tobytes(), numbers[:, own].astype(np.uint64).tobytes(), None
+        yield len(grams), int(shard), compress(grams[:, first[own]].tobytes(), 1), compress(numbers[:, own].astype(np.uint64).tobytes(), 1), None
 
 
 def _batch(rows: list[tuple], names: str = GRAMS) -> pa.RecordBatch:
@@ -203,7 +204,7 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     def merge(level):
         def run(table: pa.Table) -> pa.Table:
             shard = table["shard"][0].as_py()
-            read = lambda name, rows: np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(rows, -1) for x in table[name]], axis=1)
+            read = lambda name, rows: np.concatenate([np.frombuffer(decompress(x.as_py()), np.uint64).reshape(rows, -1) for x in table[name]], axis=1)
             grams, numbers = read("grams", level), read("numbers", 1 if level == order > 1 else 6)
             keys, first, numbers = _sums(model.keys(grams), numbers)
             grams, seen = grams[:, first], numbers[0]
@@ -222,7 +223,7 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     found, discounts = docs.mapInArrow(count, GRAMS), []
     for level in range(order, 0, -1):
         # every shard gets a file, also if no n-gram falls into it
-        empty = spark.range(model.shards).select(F.lit(level).alias("level"), F.col("id").cast("int").alias("shard"), F.lit(b"").alias("grams"), F.lit(b"").alias("numbers"), F.lit(None).cast("array<long>").alias("totals"))
+        empty = spark.range(model.shards).select(F.lit(level).alias("level"), F.col("id").cast("int").alias("shard"), F.lit(compress(b"")).alias("grams"), F.lit(compress(b"")).alias("numbers"), F.lit(None).cast("array<long>").alias("totals"))
         found = stored(found.filter(F.col("level") == level).unionByName(empty).groupBy("shard").applyInArrow(merge(level), GRAMS), "ngram-counts")
         totals = [float(n) for n in found.filter("level = 0").agg(*(F.sum(F.col("totals")[i]) for i in range(12))).first()]
         discounts.insert(0, _discounts(totals[8:]))
