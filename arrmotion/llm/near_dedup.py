@@ -18,9 +18,9 @@ from arrmotion.llm.shared import give_back_memory, join_group_totals, salt, stor
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: rounds of candidates; from the second on, only buckets whose documents are not linked yet take part
-ROUNDS = 3
-#: centres of such a bucket in each later round
-CENTRES = 12
+ROUNDS = 2
+#: centres of such a bucket in each later round; the exact search finds what they miss with fewer comparisons than more centres
+CENTRES = 3
 #: slots, at most, of the table that tells rare shingles from common ones
 SLOTS = 1 << 22
 SLOTS_PER_PART = 1 << 16
@@ -112,7 +112,7 @@ def sets_of(wanted: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         give_back_memory()
 
     found = docs.select("doc_id", "text", spot.alias("spot")).mapInArrow(run, "doc_id long, shingles binary")
-    return stored(found, "shingle-sets").dropDuplicates(["doc_id"])
+    return stored(found, "shingle-sets").repartition("doc_id").dropDuplicates()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,9 +230,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").select("doc_id", "set_key")
     copies = join_group_totals(filled, ["set_key"], "doc_id", first=(F.min("doc_id"), "min")).select("doc_id", "first").distinct()
     copies = stored(copies, "set-copies")
+    twice = copies.groupBy("doc_id").agg(F.min("first").alias("b"), F.max("first").alias("high")).filter("b != high").drop("high")
+    twice = stored(copies.join(twice, "doc_id").select(F.col("first").alias("a"), "b"), "repeated-ids")
     single = copies.filter("doc_id = first").select("doc_id")
     rows = signed.join(single, "doc_id", "left_semi").select("doc_id", "n_shingles", F.col("doc_id").alias("group"), F.explode("buckets").alias("bucket"))
     links = named = sets = None
+    if not twice.isEmpty():
+        links = twice
+        named = components(links).select(F.col("node").alias("doc_id"), "component")
     fits = lambda size, other: 100 * F.least(size, other) >= percent * F.greatest(size, other)  # else too unlike in size to be linked
     for number in range(ROUNDS):
         # the smallest id after flipping bits names a centre; buckets that hold much the same documents agree on theirs
@@ -271,7 +276,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             named = components(links).select(F.col("node").alias("doc_id"), "component")
     if named is not None:
         copies = copies.join(named.select(F.col("doc_id").alias("first"), "component"), "first", "left")
-        copies = copies.select("doc_id", F.coalesce("component", "first").alias("first"))
+        copies = copies.select("doc_id", F.coalesce("component", "first").alias("first")).distinct()
     return signed.join(copies, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), F.coalesce("first", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept")
     )
