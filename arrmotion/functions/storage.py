@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,25 @@ def committed_numbers(spark: SparkSession, root: str, name: str) -> list[int]:
     return [n for n in numbers if committed(spark, f"{root}/{name}={n}")]
 
 
+def state_of(spark: SparkSession, *paths: str) -> str:
+    """A name for the present content of stored tables: it changes when a file is added, removed or written again."""
+    seen = []
+    for path in paths:
+        target, files = _path(spark, path)
+        found = files.listFiles(target, True)
+        while found.hasNext():
+            file = found.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to ``path`` unless a finished write of it is there, and read it back."""
+    if not committed(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder in the shared checkpoint folder and read it back.
 

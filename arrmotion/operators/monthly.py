@@ -175,10 +175,10 @@ def with_arr(grid: DataFrame) -> DataFrame:
     """Add ``arr`` and ``ytd_helper``.
 
     ARR is twelve times MRR for annualised types, otherwise the trailing sum of
-    MRR over the month and the eleven before it for the same subscription (a
+    MRR over the month and the eleven before it for the same subscription and type (a
     RANGE frame on the month number, so months before the grid count as 0).
     """
-    w = Window.partitionBy("revenue_key").orderBy("_mi").rangeBetween(-11, 0)
+    w = Window.partitionBy("revenue_key", "revenue_type").orderBy("_mi").rangeBetween(-11, 0)
     return (
         grid.withColumn("_mi", month_index("month_roll"))
         .withColumn(
@@ -197,10 +197,6 @@ MONTHLY_REVENUE_COLUMNS = (
 )
 
 
-def monthly_revenue_view(arr_grid: DataFrame) -> DataFrame:
-    return arr_grid.withColumnRenamed("revenue_key", "monthly_revenue_key").select(*MONTHLY_REVENUE_COLUMNS)
-
-
 def fiscal_offset(dim_calendar: DataFrame) -> DataFrame:
     """Fiscal position (April = 1 … March = 12) and fiscal year of each calendar month."""
     return (

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrmotion.functions.storage import written
+from arrmotion.functions.storage import state_of, written, written_once
 from arrmotion.operators import buckets as B
 from arrmotion.operators import movement as M
 from arrmotion.operators import reports as R
@@ -26,7 +26,8 @@ from arrmotion.operators.monthly import (
     with_arr,
 )
 from arrmotion.operators.periods import PERIODS, YTD_KEYS, with_deltas, with_lags, with_ytd
-from arrmotion.sources.tables import read_table
+from arrmotion.session import ensure_checkpoint_dir
+from arrmotion.sources.tables import read_table, table_path
 
 REVENUE_TABLES = ("fact_revenue", "dim_customer", "dim_product", "dim_calendar")
 
@@ -60,7 +61,8 @@ class RevenueModel:
     ``materialise`` writes the shared layers (lagged grid, family aggregate,
     family features) to the shared checkpoint folder, once for each model, because
     every later layer reads them with different columns. A new model reads its
-    inputs anew, so reports follow the tables.
+    inputs anew, so reports follow the tables. With ``layers``, a folder for one state
+    of the inputs, layers found there are read instead of written again.
     """
 
     def __init__(
@@ -75,6 +77,7 @@ class RevenueModel:
         materialise: bool = True,
         legacy_type_as_recurring: bool = False,
         ytd_by_subscription: bool = False,
+        layers: str | None = None,
     ):
         if legacy_type_as_recurring:
             fact = fact.withColumn(
@@ -88,6 +91,7 @@ class RevenueModel:
         self.non_recurring = non_recurring
         self.closed_only = closed_only
         self.materialise = materialise
+        self.layers = layers
 
     @classmethod
     def from_rows(cls, rows: DataFrame, non_recurring: DataFrame | None = None) -> "RevenueModel":
@@ -104,6 +108,21 @@ class RevenueModel:
         nr = read_table(spark, base, "non_recurring_revenue") if with_non_recurring else None
         return cls(t["fact_revenue"], t["dim_customer"], t["dim_product"], t["dim_calendar"], nr, **kw)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, base: str, **kw) -> "RevenueModel":
+        """The model of a folder's present tables; all such models of a session share their written layers."""
+        names = [n for n in (*REVENUE_TABLES, "non_recurring_revenue") if kw.get("with_non_recurring", True) or n in REVENUE_TABLES]
+        state = state_of(spark, *(table_path(base, n) for n in names))
+        options = "-".join(f"{k}={v}" for k, v in sorted(kw.items()))
+        return cls.from_folder(spark, base, layers=f"{ensure_checkpoint_dir(spark)}/layers/{state}{options}", **kw)
+
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        return written_once(df, f"{self.layers}/{name}") if self.layers else written(df, name)
+
+    def table(self, name: str) -> DataFrame:
+        """A public layer, written as a table that later layers read."""
+        return self._written(getattr(self, name)(), name)
+
     # ---- subscription grid -------------------------------------------------
 
     @cached_property
@@ -124,7 +143,7 @@ class RevenueModel:
         lagged = with_lags(self.arr_grid)
         if not self.materialise:
             return lagged
-        return written(lagged, "lagged-grid")
+        return self._written(lagged, "lagged-grid")
 
     @cached_property
     def period_rows(self) -> DataFrame:
@@ -139,7 +158,7 @@ class RevenueModel:
         fam = M.family_aggregate(self.period_rows)
         if not self.materialise:
             return fam
-        return written(fam, "family")
+        return self._written(fam, "family")
 
     @cached_property
     def customer_contract(self) -> DataFrame:
@@ -179,7 +198,7 @@ class RevenueModel:
         ff = ff.select(*keep)
         if not self.materialise:
             return ff
-        return written(ff, "family-features")
+        return self._written(ff, "family-features")
 
     # ---- subscription rows with every feature ------------------------------
 
@@ -188,7 +207,7 @@ class RevenueModel:
         """Subscription month rows joined 1:1 with their family and customer-month features.
 
         NULL levels are matched null-safely, then the family sums are cleared
-        for rows with a NULL level (such rows have no family in the movement
+        for rows with a NULL level or type (such rows have no family in the movement
         layers).
         """
         ff = self.family_full
@@ -198,11 +217,11 @@ class RevenueModel:
         cond = [
             pr["customer_level_1"].eqNullSafe(ff["_f_customer_level_1"]),
             pr["product_level_1"].eqNullSafe(ff["_f_product_level_1"]),
-            pr["revenue_type"] == ff["_f_revenue_type"],
+            pr["revenue_type"].eqNullSafe(ff["_f_revenue_type"]),
             pr["month_roll"] == ff["_f_month_roll"],
         ]
         joined = pr.join(ff, cond, "left").drop(*ren.values())
-        levels = F.col("customer_level_1").isNotNull() & F.col("product_level_1").isNotNull()
+        levels = F.col("customer_level_1").isNotNull() & F.col("product_level_1").isNotNull() & F.col("revenue_type").isNotNull()
         joined = joined.withColumns(
             {f"sum_arr_{p}_delta": F.when(levels, F.col(f"sum_arr_{p}_delta")) for p in PERIODS}
         ).withColumn("is_event", F.coalesce("is_event", F.lit(False)))
@@ -331,7 +350,7 @@ class RevenueModel:
         a pair with a NULL part matches nothing.
         """
         levels = ("customer_level_1", "customer_level_2")
-        grid = written(self.arr_grid, "arr-grid") if self.materialise else self.arr_grid
+        grid = self._written(self.arr_grid, "arr-grid") if self.materialise else self.arr_grid
         return R.rpt_revenue(grid.join(M.running_contract(grid, levels), [*levels, "month_roll"], "left"), levels=levels)
 
     def non_recurring_default(self) -> DataFrame:
@@ -348,6 +367,20 @@ class RevenueModel:
         rows = self.event_rows.withColumns(self._price_volume_parts()) if price_volume else self.event_rows
         return R.rpt_revenue_bridge(rows, nr, price_volume=price_volume)
 
+    def two_level_bridge(self) -> DataFrame:
+        """The ARR bridge with (parent account, segment) as the customer and (family, line) as the product in every layer.
+
+        Each pair of levels becomes one level, NULL if either part is, so all layers work
+        on pairs as they do on single levels. Rows carry their four levels.
+        """
+        pair = lambda a, b: F.concat(F.octet_length(a), F.lit(":"), a, F.lit("/"), b)  # the length tells where the first level ends
+        customers = self.dim_customer.withColumn("customer_level_1", pair("customer_level_1", "customer_level_2"))
+        products = self.dim_product.withColumn("product_level_1", pair("product_level_1", "product_level_2"))
+        bridge = RevenueModel(self.fact, customers, products, self.dim_calendar, self.non_recurring, closed_only=self.closed_only).rpt_revenue_bridge()
+        levels = lambda dim, name: dim.select(f"{name}_key", f"{name}_level_1", f"{name}_level_2")
+        found = bridge.join(levels(self.dim_customer, "customer"), "customer_key", "left").join(levels(self.dim_product, "product"), "product_key", "left")
+        return found.select(*R.BRIDGE_COLUMNS, "customer_level_1", "customer_level_2", "product_level_1", "product_level_2")
+
     def _price_volume_parts(self) -> dict:
         share = {p: F.coalesce(F.col(f"{p}_price_share"), F.lit(0.0)) for p in PERIODS}
         parts = {}
@@ -359,7 +392,8 @@ class RevenueModel:
         return parts
 
     def rpt_waterfall(self, *, extra_kpis: bool = False) -> DataFrame:
-        return R.rpt_waterfall(self.rpt_revenue_bridge(), extra_kpis=extra_kpis)
+        bridge = self.table("rpt_revenue_bridge") if self.layers else self.rpt_revenue_bridge()
+        return R.rpt_waterfall(bridge, extra_kpis=extra_kpis)
 
     def bridge_tie_out(self) -> DataFrame:
         """Rows where the ten buckets of a period do not add up to ``arr - arr_p`` (report only)."""

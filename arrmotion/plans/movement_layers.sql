@@ -47,6 +47,7 @@ trail AS (
   SELECT a.revenue_key, a.revenue_type, a.month_roll, sum(b.mrr) AS t12
   FROM agg a JOIN agg b
     ON b.revenue_key = a.revenue_key
+   AND b.revenue_type = a.revenue_type
    AND b.month_roll <= a.month_roll
    AND b.month_roll >= CAST(a.month_roll - INTERVAL 11 MONTH AS DATE)
   GROUP BY a.revenue_key, a.revenue_type, a.month_roll

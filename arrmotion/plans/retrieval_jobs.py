@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrmotion.functions.storage import state_of, written, written_once
 from arrmotion.retrieval import assistant as AS
 from arrmotion.retrieval import corpus as C
+from arrmotion.retrieval import coverage as CV
 from arrmotion.retrieval import graph as GR
 from arrmotion.retrieval import index as IX
 from arrmotion.session import ensure_checkpoint_dir
-from arrmotion.sources.tables import read_table
+from arrmotion.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -43,7 +45,10 @@ def search_text_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sql_index_load(spark: SparkSession, base: str) -> DataFrame:
-    return IX.build_index(_t(spark, base, "sql_files"), _t(spark, base, "block_meta"), _t(spark, base, "block_vectors"))
+    """The block index, written once for the present tables; every search reads that table."""
+    names = ("sql_files", "block_meta", "block_vectors")
+    path = f"{ensure_checkpoint_dir(spark)}/layers/{state_of(spark, *(table_path(base, n) for n in names))}/block-index"
+    return written_once(IX.build_index(*(_t(spark, base, n) for n in names)), path)
 
 
 def merge_index(spark: SparkSession, base: str, index_root: str) -> DataFrame:
@@ -111,7 +116,12 @@ def dependency_expansion(spark: SparkSession, base: str) -> DataFrame:
 
 def context_pack(spark: SparkSession, base: str) -> DataFrame:
     index = sql_index_load(spark, base)
-    return AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index)
+    return written(AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index), "context")
+
+
+def context_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How many questions get all the scripts they name, for each number of candidates and dependency hits."""
+    return CV.context_coverage(_t(spark, base, "script_questions"), sql_file_load(spark, base), sql_index_load(spark, base), _t(spark, base, "name_vectors"))
 
 
 def retrieval_context_batch(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

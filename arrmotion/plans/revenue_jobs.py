@@ -10,19 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrmotion.functions.storage import written
 from arrmotion.operators import analytics as A
 from arrmotion.operators import guards as G
 from arrmotion.operators import monthly as MO
 from arrmotion.operators.intake import fact_intake as _fact_intake
 from arrmotion.operators.movement import contract_at_levels
 from arrmotion.plans.model import RevenueModel
-from arrmotion.functions.storage import written
 from arrmotion.sources.tables import read_table
 
 
 def _model(spark: SparkSession, base: str, **kw) -> RevenueModel:
-    return RevenueModel.from_folder(spark, base, **kw)
+    return RevenueModel.shared(spark, base, **kw)
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,7 +59,7 @@ def fiscal_offset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).monthly_revenue()
+    return _model(spark, base).table("monthly_revenue")
 
 
 def arr_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +90,7 @@ def two_level_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 
 def two_level_rpt_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The revenue report with the pair of parent account and segment as the customer, written as a table."""
-    return written(_model(spark, base).two_level_rpt_revenue(), "two-level-revenue-report")
+    return _model(spark, base).table("two_level_rpt_revenue")
 
 
 def revenue_lags(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +114,7 @@ def product_delta_sums(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).period_revenue()
+    return _model(spark, base).table("period_revenue")
 
 
 # ---- lifecycle and movement events -------------------------------------------
@@ -166,7 +164,7 @@ def customer_product_revenue_events(spark: SparkSession, base: str) -> DataFrame
 
 
 def delta_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).delta_revenue()
+    return _model(spark, base).table("delta_revenue")
 
 
 def price_volume_effects(spark: SparkSession, base: str) -> DataFrame:
@@ -175,7 +173,7 @@ def price_volume_effects(spark: SparkSession, base: str) -> DataFrame:
 
 def period_price_volume(spark: SparkSession, base: str) -> DataFrame:
     """Period revenue with price and volume columns, written as a table for later layers."""
-    return written(_model(spark, base).period_price_volume(), "period-price-volume")
+    return _model(spark, base).table("period_price_volume")
 
 
 def price_volume_split(spark: SparkSession, base: str) -> DataFrame:
@@ -193,15 +191,25 @@ def non_recurring_default(spark: SparkSession, base: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------
 
 def rpt_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).rpt_revenue()
+    return _model(spark, base).table("rpt_revenue")
 
 
 def rpt_revenue_bridge(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).rpt_revenue_bridge()
+    return _model(spark, base).table("rpt_revenue_bridge")
+
+
+def two_level_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """The ARR bridge with the second customer and product levels in every layer."""
+    return _model(spark, base).table("two_level_bridge")
+
+
+def price_volume_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """The ARR bridge with upsell and downsell split into price and volume parts."""
+    return _model(spark, base).rpt_revenue_bridge(price_volume=True)
 
 
 def rpt_waterfall(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).rpt_waterfall()
+    return _model(spark, base).table("rpt_waterfall")
 
 
 def waterfall_extra_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -209,11 +217,11 @@ def waterfall_extra_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retention_rates(spark: SparkSession, base: str) -> DataFrame:
-    return A.retention_rates(_model(spark, base).rpt_revenue_bridge())
+    return A.retention_rates(_model(spark, base).table("rpt_revenue_bridge"))
 
 
 def kpi_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
-    return A.kpi_monthly_totals(_model(spark, base).rpt_waterfall())
+    return A.kpi_monthly_totals(_model(spark, base).table("rpt_waterfall"))
 
 
 def kpi_restatement(spark: SparkSession, base: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -221,7 +229,7 @@ def kpi_restatement(spark: SparkSession, base: str, since: str = "2026-01-01 00:
 
     A month counts as reported two months after its first day.
     """
-    before, now = _model(spark, base), _model(spark, base)
+    before, now = RevenueModel.from_folder(spark, base), _model(spark, base)
     before.fact = before.fact.where(F.col("loaded_at") < F.lit(since).cast(before.fact.schema["loaded_at"].dataType))
     due = F.add_months("month_roll", 2).cast("timestamp") <= F.lit(since).cast("timestamp")
     totals = [A.kpi_monthly_totals(m.rpt_waterfall().where(due)) for m in (before, now)]
@@ -234,28 +242,28 @@ def cohort_retention_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_movement_summary(spark: SparkSession, base: str) -> DataFrame:
-    return A.customer_movement_summary(_model(spark, base).rpt_revenue_bridge())
+    return A.customer_movement_summary(_model(spark, base).table("rpt_revenue_bridge"))
 
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
-    return A.top_movers(_model(spark, base).rpt_waterfall())
+    return A.top_movers(_model(spark, base).table("rpt_waterfall"))
 
 
 def segment_bridge(spark: SparkSession, base: str) -> DataFrame:
     """ARR bridge per customer segment and legal entity, for segment dashboards."""
-    return A.segment_bridge(_model(spark, base).rpt_revenue_bridge(), _t(spark, base, "dim_customer"))
+    return A.segment_bridge(_model(spark, base).table("rpt_revenue_bridge"), _t(spark, base, "dim_customer"))
 
 
 def arr_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return A.arr_rollup(_model(spark, base).monthly_revenue())
+    return A.arr_rollup(_model(spark, base).table("monthly_revenue"))
 
 
 def approx_active_customers(spark: SparkSession, base: str) -> DataFrame:
-    return A.approx_active_customers(_model(spark, base).monthly_revenue())
+    return A.approx_active_customers(_model(spark, base).table("monthly_revenue"))
 
 
 def approx_arr_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return A.approx_arr_quantiles(_model(spark, base).monthly_revenue())
+    return A.approx_arr_quantiles(_model(spark, base).table("monthly_revenue"))
 
 
 # ---- guards and audits -------------------------------------------------------

@@ -95,6 +95,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("prompt", T.StringType()),
         T.StructField("embedding", VECTOR),
     ]),
+    "script_questions": T.StructType([
+        T.StructField("question_id", T.LongType()),
+        T.StructField("prompt", T.StringType()),
+        T.StructField("embedding", VECTOR),
+    ]),
     "chat_turns": T.StructType([
         T.StructField("session_id", T.LongType()),
         T.StructField("turn_no", T.IntegerType()),

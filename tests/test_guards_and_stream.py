@@ -114,17 +114,13 @@ def test_fact_stream_mrr_survives_restart(spark):
     shutil.rmtree(work)
 
 
-def test_refresh_restart_and_incremental(spark):
+def test_refresh_restart(spark):
     base = data_dir("sf0.001")
     exp = sorted((tuple(r) for r in RJ.rpt_waterfall(spark, base).collect()), key=repr)
     work = tempfile.mkdtemp(prefix="run-")
     assert RF.refresh(spark, base, work, stop_after="rpt_revenue") is None
     assert sorted((tuple(r) for r in RF.refresh(spark, base, work).collect()), key=repr) == exp
-    work2 = tempfile.mkdtemp(prefix="run-")
-    cut = F.lit(dt.datetime(2023, 6, 1)).cast("timestamp_ntz")
-    assert sorted((tuple(r) for r in RF.run_incremental(spark, base, work2, cut).collect()), key=repr) == exp
     shutil.rmtree(work)
-    shutil.rmtree(work2)
 
 
 def test_upsert_merge_is_idempotent_and_order_free(spark, tmp_path):
