@@ -15,12 +15,15 @@ TABLES = (
 )
 
 
-def duckdb_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, base: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of a query; ``views`` puts other statements in the place of tables."""
     con = duckdb.connect()
     for t in TABLES:
         p = os.path.join(base, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name, statement in (views or {}).items():
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS {statement.format(table=f'read_parquet({os.path.join(base, name + '.parquet')!r})')}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -54,9 +57,9 @@ def normalise(rows) -> list[tuple]:
     return sorted(out, key=_key)
 
 
-def assert_same(df, sql: str, base: str, *, float_tol: float = 1e-6) -> int:
+def assert_same(df, sql: str, base: str, *, float_tol: float = 1e-6, views: dict[str, str] | None = None) -> int:
     """Assert the DataFrame and the query return the same multiset of rows (column order by name)."""
-    cols, expected = duckdb_rows(sql, base)
+    cols, expected = duckdb_rows(sql, base, views)
     lower = [c.lower() for c in cols]
     assert [c.lower() for c in df.columns] == lower, (df.columns, cols)
     got = normalise(tuple(r) for r in df.collect())

@@ -136,6 +136,18 @@ def test_trailing_sum_type(model):
     }
 
 
+def test_types_of_one_subscription_and_missing_types(spark):
+    """10 of one type and 7 of another in a month are annualised apart; a line without type keeps its customer's cohort."""
+    lines = [("S1", 1, "P1", "Recurring", D(2024, 1, 1), "10"), ("S1", 1, "P1", "Re-occurring", D(2024, 1, 1), "7"), ("S2", 1, "P1", None, D(2024, 2, 1), "4")]
+    model = build(spark, lines, [(1, "Parent")], [("P1", "Family")])
+    arr = {(r.revenue_type, r.month_roll.month): int(r.arr) for r in model.monthly_revenue().filter("year(month_roll) = 2024").collect()}
+    assert [arr[kind, m] for kind in ("Recurring", "Re-occurring") for m in (1, 2)] == [120, 0, 7, 7]
+    assert arr[None, 2] == 4
+    cohorts = model.rpt_revenue().filter("revenue_type IS NULL").select("customer_cohort").distinct().collect()
+    assert [r[0] for r in cohorts] == [D(2024, 1, 1)]
+    assert model.customer_lifecycle_events().filter("customer_lifecycle_events_key = 'S2' AND ltm_customer_new_flag = 1").count() == 11
+
+
 def test_fiscal_year_edge(model):
     rows = {r.month_roll: r for r in model.period_rows.where("revenue_key = 'G1'").collect()}
     assert rows[D(2024, 3, 1)].ytd_helper == 12 and rows[D(2024, 4, 1)].ytd_helper == 1

@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from arrmotion.operators.reports import BRIDGE_COLUMNS
 from arrmotion.plans import movement_checks as MC
 from arrmotion.plans import revenue_jobs as RJ
 from arrmotion.plans.model import REVENUE_TABLES
@@ -29,6 +30,22 @@ def test_matches_duckdb(spark, name, scale):
     assert_same(getattr(RJ, name)(spark, base), getattr(MC, f"{name.upper()}_SQL"), base)
 
 
+def test_two_level_bridge(spark):
+    """The bridge over tables in which each pair of levels is one level, plus the levels of each row's keys."""
+    base = data_dir("odd")
+    pair = "SELECT * REPLACE ({0}_level_1 || chr(1) || {0}_level_2 AS {0}_level_1) FROM {{table}}"
+    found = RJ.two_level_bridge(spark, base)
+    assert_same(found.select(*BRIDGE_COLUMNS), MC.RPT_REVENUE_BRIDGE_SQL, base, views={"dim_customer": pair.format("customer"), "dim_product": pair.format("product")})
+    own = {r["customer_key"]: (r["customer_level_1"], r["customer_level_2"]) for r in pq.read_table(f"{base}/dim_customer.parquet").to_pylist()}
+    families = {r["product_key"]: (r["product_level_1"], r["product_level_2"]) for r in pq.read_table(f"{base}/dim_product.parquet").to_pylist()}
+    for r in found.select("customer_key", "product_key", *found.columns[-4:]).distinct().collect():
+        assert tuple(r)[2:] == own.get(r.customer_key, (None, None)) + families.get(r.product_key, (None, None))
+
+
+def test_price_and_volume_parts_of_the_bridge(spark):
+    for r in RJ.price_volume_bridge(spark, data_dir("sf0.001")).filter("upsell != 0 OR downsell != 0").limit(500).collect():
+        assert r.upsell_price + r.upsell_volume == pytest.approx(float(r.upsell)) and r.downsell_price + r.downsell_volume == pytest.approx(float(r.downsell))
+
 
 def test_reports_follow_their_tables(spark, tmp_path):
     for name in (*REVENUE_TABLES, "non_recurring_revenue"):
