@@ -16,6 +16,8 @@ from arrmotion.retrieval import corpus as C
 from arrmotion.retrieval import coverage as CV
 from arrmotion.retrieval import graph as GR
 from arrmotion.retrieval import index as IX
+from arrmotion.retrieval import lineage as LI
+from arrmotion.retrieval.sync import sync_index
 from arrmotion.session import ensure_checkpoint_dir
 from arrmotion.sources.tables import read_table, table_path
 
@@ -51,21 +53,6 @@ def sql_index_load(spark: SparkSession, base: str) -> DataFrame:
     return written_once(IX.build_index(*(_t(spark, base, n) for n in names)), path)
 
 
-def merge_index(spark: SparkSession, base: str, index_root: str) -> DataFrame:
-    """Merge the freshly built index into the index table at ``index_root`` by ``block_id``.
-
-    Ids are stable, so loading the same corpus again replaces rows instead of
-    adding them; a new version is written and the newest is returned.
-    """
-    from arrmotion.streaming.tables import UpsertTable
-
-    built = sql_index_load(spark, base)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in built.schema.fields)
-    table = UpsertTable(index_root, ["block_id"], schema)
-    table.merge(built, table.next_version(spark))
-    return table.latest(spark)
-
-
 def embedding_worklist(spark: SparkSession, base: str) -> DataFrame:
     """What the embedding job has to do next, with the text of each block."""
     return IX.embedding_worklist(_t(spark, base, "sql_files"), _t(spark, base, "block_meta"), _t(spark, base, "block_vectors"))
@@ -89,6 +76,16 @@ def unresolved_dependencies(spark: SparkSession, base: str) -> DataFrame:
     return IX.unresolved_dependencies(block_chunking(spark, base), _t(spark, base, "block_meta"))
 
 
+def model_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Which models and tables each script uses, and which of them its metadata declares."""
+    return LI.model_graph(sql_file_load(spark, base), _t(spark, base, "block_meta"))
+
+
+def name_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Blocks that misspelled metadata names probably mean."""
+    return LI.name_suggestions(block_chunking(spark, base), _t(spark, base, "block_meta"))
+
+
 def vector_quality(spark: SparkSession, base: str) -> DataFrame:
     return IX.vector_quality(_t(spark, base, "block_vectors"), block_chunking(spark, base))
 
@@ -127,8 +124,8 @@ def context_coverage(spark: SparkSession, base: str) -> DataFrame:
 def retrieval_context_batch(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Index, retrieve, expand and pack in one job; writes the index and the context table under ``work``.
 
-    The index is merged into ``work/index`` (reused and never duplicated on a
-    rerun) and the contexts are written to ``work/context`` for the answer step.
+    The index under ``work/index`` follows the scripts (unchanged ones are not split
+    again on a rerun) and the contexts are written to ``work/context`` for the answer step.
     """
     import os
     import uuid
@@ -136,7 +133,7 @@ def retrieval_context_batch(spark: SparkSession, base: str, work: str | None = N
     from arrmotion.streaming.tables import scratch_folder
 
     work = work or scratch_folder(spark, f"retrieval_context-{uuid.uuid4().hex}")
-    index = merge_index(spark, base, os.path.join(work, "index")).drop("version")
+    index = sync_index(*(_t(spark, base, n) for n in ("sql_files", "block_meta", "block_vectors")), os.path.join(work, "index"))
     packed = AS.context_pack(_t(spark, base, "ask_log"), _expansion(spark, base, index), index)
     out = os.path.join(work, "context")
     packed.write.mode("overwrite").parquet(out)
