@@ -21,6 +21,8 @@ from arrmotion.llm.shared import give_back_memory
 TABLE_WORDS = 200_000
 #: text that is encoded together; larger packs ask for fewer words in all and take more memory
 PACK_BYTES = 16 << 20
+#: text whose words fall into one slot of the word table
+SLOT_BYTES = 32 << 20
 ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
 
@@ -106,8 +108,9 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     the vocabulary, a table of fixed size, turns them into text again.
     """
     model = read_tokenizer(tokenizer_path)
-    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SLOT_BYTES)
 
     def pack(batches):
         for key, packed, _ in _packs(batches):
