@@ -12,6 +12,8 @@ from arrmotion.llm.shared import SALTS, new_folder, salt, stored
 
 #: runs of a level that are compacted into one run of the next
 FAN_OUT = 3
+#: common lines, of 32 bytes each, that are sent to all executors
+BROADCAST_LINES = 200_000
 KEY = ["key_a", "key_b"]
 RUN_SCHEMA = "key_a long, key_b long, n_docs long, last_doc long"
 
@@ -99,10 +101,14 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     for low, high in reversed(list(zip(edges[:-1], edges[1:]))):
         batch = lines if low is None else lines.filter(F.col("doc_id") > low)
         runs.add(batch if high is None else batch.filter(F.col("doc_id") <= high))
-    common = stored(runs.common(), "common-lines").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    common = stored(runs.common(), "common-lines")
+    if common.count() <= BROADCAST_LINES:
+        held = lines.join(F.broadcast(common), KEY)
+    else:  # a very common line is spread over several tasks
+        copies = common.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        held = lines.withColumn("_salt", salt("doc_id")).join(copies.hint("merge"), [*KEY, "_salt"])
     drops = (
-        lines.withColumn("_salt", salt("doc_id")).join(common, [*KEY, "_salt"])
-        .filter(F.col("doc_id") < F.col("last_doc"))
+        held.filter(F.col("doc_id") < F.col("last_doc"))
         .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("drops"))
     )
 
