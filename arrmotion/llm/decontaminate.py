@@ -22,9 +22,9 @@ def _hashes(words: str) -> Column:
     return F.expr(f"transform(slice({words}, 1, greatest(size({words}) - {WORDS - 1}, 0)), (w, i) -> xxhash64(w, {run}))")
 
 
-def _texts(words: str) -> Column:
-    """Text of the shingle that starts at each word but the last four."""
-    return F.expr(f"transform(slice({words}, 1, greatest(size({words}) - {WORDS - 1}, 0)), (w, i) -> array_join(slice({words}, i + 1, {WORDS}), ' '))")
+def _texts(words: str, length: int = WORDS) -> Column:
+    """Text of each run of ``length`` words."""
+    return F.expr(f"transform(slice({words}, 1, greatest(size({words}) - {length - 1}, 0)), (w, i) -> array_join(slice({words}, i + 1, {length}), ' '))")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -32,9 +32,10 @@ def contaminated(docs: DataFrame, items: DataFrame, contained: float = CONTAINED
 
     ``docs`` has doc_id and text, ``items`` item_id and text. The share is that of
     the item's distinct shingles of five lower-cased words that the document has
-    too. Returns doc_id, item_id, n_item, n_shared and containment. Items and
-    documents of fewer than five words, null and empty texts match nothing. Rows
-    that repeat an id count once. Other columns are ignored.
+    too. An item of fewer than five words is one shingle, found wherever these words
+    follow each other. Returns doc_id, item_id, n_item, n_shared and containment. Null
+    and empty texts match nothing. Rows that repeat an id count once. Other columns are
+    ignored.
 
     MinHash sketches are sized by the item: of n shingles, those with the smallest
     hashes, one more than may be missing. A document that holds enough of the item
@@ -55,9 +56,15 @@ def contaminated(docs: DataFrame, items: DataFrame, contained: float = CONTAINED
     pairs = stored(pairs, "contamination-pairs")
     suspects = pairs.join(sized.select("item_id", "held"), "item_id")
     texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words"))
-    return (
+    found = (
         texts.select("doc_id", F.array_distinct(_texts("words")).alias("own")).join(suspects, "doc_id")
         .select("doc_id", "item_id", F.size("held").alias("n_item"), F.size(F.array_intersect("held", "own")).alias("n_shared"))
         .filter(F.col("n_shared") >= F.ceil(F.col("n_item") * contained - 1e-9))
         .withColumn("containment", F.col("n_shared") / F.col("n_item")).distinct()
     )
+    short = listed.filter(F.size("words").between(1, WORDS - 1)).select("item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("run")).distinct()
+    for length in sorted(r.length for r in short.select("length").distinct().collect()):
+        runs = read.select("doc_id", F.explode(F.array_distinct(_texts("words", length))).alias("run"))
+        held = runs.join(stored(short.filter(F.col("length") == length).drop("length"), "short-items"), "run").select("doc_id", "item_id").distinct()
+        found = found.unionByName(held.select("*", F.lit(1).alias("n_item"), F.lit(1).alias("n_shared"), F.lit(1.0).alias("containment")))
+    return found
