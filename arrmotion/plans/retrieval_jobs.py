@@ -95,7 +95,8 @@ def filtered_topk(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_topk_similarity(spark: SparkSession, base: str) -> DataFrame:
-    return AS.approx_topk(_t(spark, base, "ask_log"), sql_index_load(spark, base))
+    """Nearest blocks for a large index, which is searched by cells."""
+    return AS.topk_in_cells(_t(spark, base, "ask_log"), sql_index_load(spark, base))
 
 
 def unfiltered_topk(spark: SparkSession, base: str) -> DataFrame:
