@@ -228,3 +228,20 @@ SEGMENT_BRIDGE_SQL = _q(
     + ", count(*) AS rows FROM bridge b LEFT JOIN dim_customer c ON c.customer_key = b.customer_key "
     "GROUP BY b.month_roll, b.period_type, c.customer_level_2, b.entity_key"
 )
+
+REVENUE_RECONCILIATION_SQL = _q("""
+SELECT CAST(date_trunc('month', l.month) AS DATE) AS month, l.entity_key,
+  CASE WHEN l.month IS NULL THEN 'null_month'
+       WHEN day(l.month) <> 1 THEN 'not_first_of_month'
+       WHEN coalesce(l.revenue, 0) = 0 THEN 'no_revenue'
+       WHEN EXISTS (SELECT 1 FROM bridge b WHERE b.period_type = 'lm' AND b.snowball_key = l.revenue_key
+                    AND b.revenue_type = l.revenue_type AND b.month_roll = l.month) THEN 'in_bridge'
+       WHEN l.revenue_type NOT IN ('Recurring', 'Re-occurring') THEN 'type_left_out'
+       WHEN l.month NOT IN (SELECT month_roll FROM cal) THEN 'not_in_calendar'
+       WHEN m.customer_level_1 IS NULL THEN 'no_parent'
+       WHEN m.product_level_1 IS NULL THEN 'no_family'
+       ELSE 'other' END AS outcome,
+  count(*) AS lines, CAST(sum(coalesce(l.revenue, 0)) AS DECIMAL(38,2)) AS revenue
+FROM cur l
+LEFT JOIN mr m ON m.revenue_key = l.revenue_key AND m.revenue_type = l.revenue_type AND m.month_roll = l.month
+GROUP BY ALL""")

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrmotion.functions.storage import written
 from arrmotion.operators import analytics as A
 from arrmotion.operators import guards as G
 from arrmotion.operators import monthly as MO
+from arrmotion.operators.account_risk import account_loss_risk as _account_loss_risk
+from arrmotion.operators.account_risk import account_months
 from arrmotion.operators.intake import fact_intake as _fact_intake
 from arrmotion.operators.movement import contract_at_levels
+from arrmotion.operators.reconciliation import revenue_reconciliation as _revenue_reconciliation
 from arrmotion.plans.model import RevenueModel
 from arrmotion.sources.tables import read_table
 
@@ -266,6 +270,12 @@ def approx_arr_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_arr_quantiles(_model(spark, base).table("monthly_revenue"))
 
 
+def account_loss_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of each paying parent account to stop within three months, for account teams."""
+    months = account_months(_model(spark, base).table("monthly_revenue"))
+    return _account_loss_risk(written(months, "account-months"))
+
+
 # ---- guards and audits -------------------------------------------------------
 
 def guard_calendar_unique(spark: SparkSession, base: str) -> DataFrame:
@@ -304,3 +314,9 @@ def restated_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_type_audit(spark: SparkSession, base: str) -> DataFrame:
     return G.revenue_type_audit(_t(spark, base, "fact_revenue"))
+
+
+def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """How much billed revenue reaches the ARR bridge per month and legal entity, and where the rest stops."""
+    m = _model(spark, base)
+    return _revenue_reconciliation(m.fact, m.dim_calendar, m.table("monthly_revenue"), m.table("rpt_revenue_bridge"))
