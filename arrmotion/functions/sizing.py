@@ -1,25 +1,30 @@
 """Size-checked broadcast joins.
 
-A side is broadcast only after counting it against a fixed row bound; beyond
-the bound the join is left to the planner (sort-merge, or a broadcast chosen
-by adaptive execution from the measured shuffle size).
+A side is broadcast only after measuring it against fixed bounds on rows and
+bytes; beyond them the join is left to the planner (sort-merge, or a broadcast
+chosen by adaptive execution from the measured shuffle size).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: row bound for dimension tables joined by broadcast
 DIMENSION_BROADCAST_ROWS = 2_000_000
+#: bound on the values of a broadcast table, written as text
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large table
+    Measuring stops after ``max_rows + 1`` rows, so checking a large table
     costs at most that many rows read.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = reduce(add, [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns])
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
