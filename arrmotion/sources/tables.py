@@ -130,7 +130,3 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored under folder ``base`` with its declared schema."""
     return conform(spark.read.parquet(table_path(base, name)), name)
-
-
-def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base, n) for n in names}
