@@ -8,6 +8,7 @@ test. Expected LM buckets were worked out by hand from the rules.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -207,3 +208,10 @@ def test_calendar_from_lines_and_options(spark, model):
                           materialise=False, ytd_by_subscription=True)
     rows = {r.month_roll: float(r.arr_ytd) for r in by_key.period_rows.where("revenue_key = 'G1'").collect()}
     assert rows[D(2024, 4, 1)] == 120
+
+
+def test_months_of_a_family_are_not_shuffled_one_by_one(model):
+    """Subscriptions and families move as one row each, not as a row a month."""
+    plan = model.rows._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert moved and not [keys for keys in moved if "customer_level_1" in keys and "month_roll" in keys]

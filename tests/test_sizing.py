@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from arrmotion.functions.sizing import bounded_broadcast
+from arrmotion.functions.sizing import bounded_broadcast, tasks_for
 
 
 @pytest.mark.parametrize(("rows", "size", "marked"), [(3, 12, True), (2, 12, False), (3, 11, False)])
@@ -16,3 +16,8 @@ def test_bounds(spark, rows, size, marked):
 
 def test_empty_table(spark):
     assert bounded_broadcast(spark.createDataFrame([], "key long")).isEmpty()
+
+
+def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr("arrmotion.functions.sizing.LINES_PER_TASK", 10)
+    assert [tasks_for(spark.range(n)) for n in (0, 10, 95)] == [1, 1, 10]
