@@ -5,7 +5,7 @@ import pytest
 
 from arrmotion.plans import retrieval_jobs as RJ
 from arrmotion.retrieval import cells as CE
-from arrmotion.retrieval.search import nearest_blocks
+from arrmotion.retrieval.search import nearest_blocks, search_parts
 from conftest import data_dir
 
 K = 5
@@ -57,3 +57,8 @@ def test_few_blocks_or_none(clusters):
 def test_questions_get_the_hits_of_the_full_search(spark, scale):
     full = RJ.filtered_topk(spark, data_dir(scale)).select("request_id", "rank", "block_id", "distance")
     assert sorted(RJ.approx_topk_similarity(spark, data_dir(scale)).collect()) == sorted(full.collect())
+
+
+def test_a_large_search_sends_few_copies():
+    buckets, shards = search_parts(1_000_000, 2_000_000, 12)
+    assert 1_000_000 * shards + 2_000_000 * buckets <= 20 * 3_000_000
