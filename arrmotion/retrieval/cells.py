@@ -25,8 +25,10 @@ from arrmotion.retrieval.search import CANDIDATE_SHARD_ROWS, HIT_SCHEMA, QUERY_B
 
 #: blocks that the centres are fitted on; 64 floats each, so about 5 MB on the driver
 SAMPLE_ROWS = 20_000
-#: sampled blocks for each centre, which makes at most 1,000 cells
+#: sampled blocks for each centre, while there are few
 SAMPLE_ROWS_PER_CELL = 20
+#: a query is sent to every cell it searches, at worst to all of them
+MOST_CELLS = 64
 FIT_STEPS = 8
 #: vectors compared with all centres at once
 ROWS_AT_ONCE = 1_000
@@ -45,7 +47,7 @@ def fit_centres(blocks: DataFrame) -> np.ndarray:
     """Centres of the cells, by k-means on the blocks with the smallest hashes."""
     sample = blocks.orderBy(F.xxhash64("block_id"), "block_id").limit(SAMPLE_ROWS).select("vec").toPandas()
     points = np.unique(_matrix(sample["vec"]), axis=0)
-    cells = max(1, len(points) // SAMPLE_ROWS_PER_CELL)
+    cells = min(MOST_CELLS, max(1, len(points) // SAMPLE_ROWS_PER_CELL))
     centres = points[np.random.default_rng(0).choice(len(points), cells, replace=False)]
     for _ in range(FIT_STEPS):
         nearest = _distances(points, centres).argmin(axis=1)
@@ -104,7 +106,7 @@ def _search(visited: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """The best ``k`` blocks of each part of each visited cell."""
     asked = visited.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BUCKET_ROWS).alias("buckets"))
     held = members.groupBy("cell").agg(F.ceil(F.count("*") / CANDIDATE_SHARD_ROWS).alias("shards"))
-    # one row a cell, and at most 1,000 cells
+    # one row a cell, and at most MOST_CELLS
     parts = F.broadcast(asked.join(held, "cell"))
     keys = ["cell", "bucket", "shard"]
     questions = visited.join(parts, "cell").select(
