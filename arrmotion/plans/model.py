@@ -128,6 +128,11 @@ class RevenueModel:
 
     # ---- subscription grid -------------------------------------------------
 
+    @cached_property
+    def tasks(self) -> int:
+        """Number of partitions for steps whose rows are much larger in memory than when shuffled."""
+        return tasks_for(self.fact)
+
     @cached_property
     def arr_grid(self) -> DataFrame:
         cal = self.dim_calendar
@@ -135,7 +140,8 @@ class RevenueModel:
         if self.closed_only and cal is not None:
             cal = cal.where(F.col("closed"))
             last = cal.select(F.max("month_roll")).scalar()
-        return with_arr(aggregated_grid(self.fact, self.dim_customer, self.dim_product, cal, last_month=last))
+        grid = aggregated_grid(self.fact, self.dim_customer, self.dim_product, cal, last_month=last, tasks=self.tasks)
+        return with_arr(grid)
 
     def _kept(self, df: DataFrame, name: str) -> DataFrame:
         return self._written(df, name) if self.materialise else df
@@ -159,9 +165,18 @@ class RevenueModel:
     @cached_property
     def families(self) -> DataFrame:
         """One row per family with its months packed, written once: contracts, features and totals all read it."""
-        together = self.subscriptions.repartition(tasks_for(self.fact), *M.FAMILY)
+        together = self.subscriptions.repartition(self.tasks, *M.FAMILY)
         return self._kept(M.family_aggregate(month_rows(together)), "family")
 
+    @cached_property
+    def contracted_families(self) -> DataFrame:
+        """Families with their contract months, partitioned by parent.
+
+        Their arrays of sums take some forty times more memory than room in a shuffle, so
+        partitions sized by the shuffle would be sorted on disk.
+        """
+        return M.with_contracts(self.families.repartition(self.tasks, "customer_level_1"))
+
     @cached_property
     def family(self) -> DataFrame:
         return M.family_months(self.families)
@@ -176,7 +191,7 @@ class RevenueModel:
 
     @cached_property
     def all_customer_months(self) -> DataFrame:
-        contracts = M.family_months(M.with_contracts(self.families), "customer_join_month", "is_event")
+        contracts = M.family_months(self.contracted_families, "customer_join_month", "is_event")
         return M.gap_helpers(M.nonzero_neighbors(M.customer_month_totals(contracts)))
 
     @cached_property
@@ -213,7 +228,7 @@ class RevenueModel:
         """
         parents = M.packed_customer_months(self.all_customer_months)
         parents = parents.withColumnsRenamed({c: f"_p_{c}" for c in parents.columns if c != "customer_level_1"})
-        families = M.with_contracts(self.families).join(parents, "customer_level_1", "left")
+        families = self.contracted_families.join(parents, "customer_level_1", "left")
         values = (*M.FAMILY_ARR, *(M.FAMILY_VOLUME if volumes else ()))
         carried = ("customer_join_month", "customer_churn_month", "product_start_month", "product_churn_month", "is_event")
         rows = self._beside_family(families, values, carried, ("gaps", *(["customer_cum_mrr"] if running else [])))
