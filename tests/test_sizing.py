@@ -21,3 +21,9 @@ def test_empty_table(spark):
 def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
     monkeypatch.setattr("arrmotion.functions.sizing.LINES_PER_TASK", 10)
     assert [tasks_for(spark.range(n)) for n in (0, 10, 95)] == [1, 1, 10]
+
+
+def test_small_tables_use_all_cores(spark, monkeypatch):
+    monkeypatch.setattr("arrmotion.functions.sizing.LEAST_LINES_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark.range(n)) for n in (5, 10 * cores, 1000 * cores)] == [1, cores, cores]
